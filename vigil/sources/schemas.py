@@ -59,3 +59,21 @@ CHECK_TYPES = (FRESHNESS, UNIQUENESS, CONSISTENCY)
 
 # Actions a change row may carry.
 INSERT, DELETE = "INSERT", "DELETE"
+
+# The loader's landed rows, declared for streaming reads.
+LANDED_ORDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_ref", T.StringType()),
+        T.StructField("store_code", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("order_ts", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)

@@ -169,6 +169,10 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Partition column of a sink's data: the streaming micro-batch id.
+MICRO_BATCH = "micro_batch"
+
+
 class BatchSink:
     """Exactly-once output of a streaming ``foreachBatch``, keyed by batch id.
 
@@ -202,27 +206,27 @@ class BatchSink:
         if commits is None:
             return None
         rows = commits.where(F.col("batch_id") == batch_id).select("attempt").limit(1).collect()
-        return f"{self.base}/data/batch_id={batch_id}/attempt={rows[0].attempt}" if rows else None
+        return f"{self.base}/data/micro_batch={batch_id}/attempt={rows[0].attempt}" if rows else None
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Store ``df`` as the output of ``batch_id``; False if already stored."""
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.base}/data/batch_id={batch_id}/attempt={attempt}")
+        df.write.mode("errorifexists").parquet(f"{self.base}/data/micro_batch={batch_id}/attempt={attempt}")
         row = [(batch_id, attempt, now_utc())]
         self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits_path)
         return True
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """Committed rows of every batch, with a ``batch_id`` column."""
+        """Committed rows of every batch, with a ``micro_batch`` column."""
         full = T.StructType(
             list(schema.fields)
-            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+            + [T.StructField(MICRO_BATCH, T.LongType()), T.StructField("attempt", T.StringType())]
         )
         data = _read_or_none(self.spark, f"{self.base}/data", full)
         commits = self._commits()
         if data is None or commits is None:
-            return self.spark.createDataFrame([], T.StructType(list(schema.fields) + [full["batch_id"]]))
-        committed = commits.select("batch_id", "attempt").distinct()
-        return data.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
+            return self.spark.createDataFrame([], T.StructType(list(schema.fields) + [full[MICRO_BATCH]]))
+        committed = commits.select(F.col("batch_id").alias(MICRO_BATCH), "attempt").distinct()
+        return data.join(committed, [MICRO_BATCH, "attempt"], "left_semi").drop("attempt")
