@@ -66,21 +66,20 @@ class UniquenessCase:
     where: str | None = None
 
 
-# grouping_id() is a 64-bit mask, so one grouping-sets aggregate takes at most
-# this many key sets; longer lists are evaluated in chunks.
-_MAX_SETS = 60
-
-
 def uniqueness_cases(spark: SparkSession, df: DataFrame, cases: Sequence[UniquenessCase]) -> DataFrame:
     """Evaluate several candidate keys (each with its own filter) in one job.
 
-    Every case's key tuple becomes one column (NULL where the row fails the
-    case's filter) and a single ``GROUPING SETS`` aggregate counts all of them
-    in one scan and one shuffle. Returns one row per case:
+    Each case is its own typed, exact grouped count; the cases are unioned
+    into one plan, so Spark runs their scans and shuffles as parallel stages
+    of a single job. Returns one row per case:
     ``(case_id, result, duplicate_keys, key_columns, total_rows)``.
+
+    (A single GROUPING SETS aggregate would scan once, but it replicates
+    every row once per case into one hash aggregate; with near-unique keys
+    that aggregate overflows memory and is several times slower.)
     """
     parts = [
-        _uniqueness_chunk(spark, df, list(cases[i : i + _MAX_SETS])) for i in range(0, len(cases), _MAX_SETS)
+        check_uniqueness(df, c.keys, c.where).select(F.lit(c.case_id).alias("case_id"), "*") for c in cases
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -88,44 +87,6 @@ def uniqueness_cases(spark: SparkSession, df: DataFrame, cases: Sequence[Uniquen
     return out
 
 
-def _uniqueness_chunk(spark: SparkSession, df: DataFrame, cases: list[UniquenessCase]) -> DataFrame:
-    n = len(cases)
-    cols = [f"__k{i}" for i in range(n)]
-    keyed = df.select(
-        *[F.when(passes(c.where), key_struct(c.keys)).alias(cols[i]) for i, c in enumerate(cases)]
-    )
-    # grouping_id has one bit per grouping column, the first column being the
-    # most significant; in set i only column i is grouped (its bit is 0).
-    full = (1 << n) - 1
-    gid_of = [full - (1 << (n - 1 - i)) for i in range(n)]
-    counted = keyed.groupingSets([[c] for c in cols], *cols).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
-    )
-    case_index = F.lit(None).cast("int")
-    in_filter = F.lit(False)
-    for i in reversed(range(n)):
-        case_index = F.when(F.col("gid") == gid_of[i], F.lit(i)).otherwise(case_index)
-        in_filter = F.when(F.col("gid") == gid_of[i], F.col(cols[i]).isNotNull()).otherwise(in_filter)
-    per_case = (
-        counted.where(in_filter)
-        .groupBy(case_index.alias("i"))
-        .agg(F.count_if(F.col("n") > 1).alias("d"), F.sum("n").cast("long").alias("t"))
-    )
-    catalog = spark.createDataFrame(
-        [(i, c.case_id, c.keys) for i, c in enumerate(cases)], "i int, case_id string, keys string"
-    )
-    joined = catalog.join(per_case, "i", "left")
-    d = F.coalesce(F.col("d"), F.lit(0)).cast("long")
-    t = F.coalesce(F.col("t"), F.lit(0)).cast("long")
-    return joined.select(
-        "case_id",
-        F.when(d == 0, F.lit(OK)).otherwise(F.lit(KO)).alias("result"),
-        d.alias("duplicate_keys"),
-        F.col("keys").alias("key_columns"),
-        t.alias("total_rows"),
-    )
-
-
 def top_duplicate_keys(df: DataFrame, keys: str, k: int = 20, where: str | None = None) -> DataFrame:
     """The ``k`` most repeated keys, by count descending then key ascending.
 

@@ -18,6 +18,7 @@ check cannot abort the others.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -140,7 +141,16 @@ _METRIC_SCHEMA = T.StructType(
 )
 
 
-def _run_consistency(spark: SparkSession, defs: list[_Def], scale: int) -> list[tuple]:
+def _parallel(tasks: list, parallelism: int) -> list:
+    """Run independent Spark actions from a small thread pool so the
+    scheduler can overlap their stages; results keep the task order."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+def _run_consistency(spark: SparkSession, defs: list[_Def], scale: int, parallelism: int = 1) -> list[tuple]:
     """Each distinct query text runs once (its one-row result is a handful of
     metrics); the comparisons of all definitions then run as one job."""
     texts: dict[str, int] = {}
@@ -149,12 +159,19 @@ def _run_consistency(spark: SparkSession, defs: list[_Def], scale: int) -> list[
             texts.setdefault(q, len(texts))
     metrics: list[tuple] = []
     failed: dict[int, str] = {}
-    for text, qid in texts.items():
+
+    def one_query(text: str, qid: int) -> tuple[int, list | None, str | None]:
         try:
             rows = metric_rows(spark.sql(wrap_query(text)), scale).collect()
-            metrics.extend((qid, r.metric, r.value) for r in rows)
+            return qid, [(qid, r.metric, r.value) for r in rows], None
         except Exception as exc:
-            failed[qid] = _message(exc)
+            return qid, None, _message(exc)
+
+    for qid, rows, error in _parallel([lambda t=t, q=q: one_query(t, q) for t, q in texts.items()], parallelism):
+        if error is None:
+            metrics.extend(rows)
+        else:
+            failed[qid] = error
 
     out, runnable = [], []
     for d in defs:
@@ -165,6 +182,8 @@ def _run_consistency(spark: SparkSession, defs: list[_Def], scale: int) -> list[
             runnable.append((d.idx, s, t, effective_threshold(d.row.threshold_diff)))
     if not runnable:
         return out
+    if not metrics:
+        return out + [(idx, OK, "{}") for idx, *_ in runnable]
 
     dec = T.DecimalType(38, scale)
     m_schema = T.StructType([T.StructField("qid", T.IntegerType()), T.StructField("metric", T.StringType()), T.StructField("value", dec)])
@@ -194,6 +213,7 @@ def evaluate_definitions(
     as_of: datetime | None = None,
     resolve: Resolver | None = None,
     scale: int = 6,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Verdicts of all active definition rows: the six result columns.
 
@@ -201,6 +221,7 @@ def evaluate_definitions(
     resolved with ``resolve(schema, table)`` (default: the session catalog);
     consistency queries run with ``spark.sql`` against the session catalog.
     All rows share one ``executed_at``: ``as_of``, the clock of the run.
+    Up to ``parallelism`` independent Spark jobs are in flight at once.
     """
     clock = as_of or now_utc()
     resolve = resolve or catalog_resolver(spark)
@@ -219,6 +240,7 @@ def evaluate_definitions(
         else:
             by_table[(r.target_schema, r.target_table)][r.check_type].append(d)
 
+    tasks = []
     for (schema, table), kinds in by_table.items():
         try:
             df = resolve(schema, table)
@@ -227,9 +249,13 @@ def evaluate_definitions(
             message = f"table or view not found: {schema}.{table}"
             verdicts.extend(_error(d, message) for ds in kinds.values() for d in ds)
             continue
-        verdicts.extend(_run_freshness(df, kinds.get(FRESHNESS, []), clock))
-        verdicts.extend(_run_uniqueness(spark, df, kinds.get(UNIQUENESS, [])))
-    verdicts.extend(_run_consistency(spark, consistency, scale))
+        if kinds.get(FRESHNESS):
+            tasks.append(lambda df=df, ds=kinds[FRESHNESS]: _run_freshness(df, ds, clock))
+        if kinds.get(UNIQUENESS):
+            tasks.append(lambda df=df, ds=kinds[UNIQUENESS]: _run_uniqueness(spark, df, ds))
+    tasks.append(lambda: _run_consistency(spark, consistency, scale, parallelism))
+    for part in _parallel(tasks, parallelism):
+        verdicts.extend(part)
 
     by_idx = {v[0]: v for v in verdicts}
     out = [
