@@ -95,3 +95,12 @@ def test_sync_is_idempotent(spark):
     twice = synced(once, feed)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
     assert once.select(F.col("check_id")).collect()[0].check_id == "B"
+
+
+def test_replayed_copies_are_re_expanded_in_chunks(spark, monkeypatch):
+    import vigil.operators.feed as feed_ops
+
+    monkeypatch.setattr(feed_ops, "COPY_CHUNK", 2)
+    feed = spark.createDataFrame([change(1, "A", "INSERT")] * 5 + [change(2, "B", "INSERT")], CHANGE_SCHEMA)
+    reasons = sorted((r.check_id, r.reason or "") for r in quarantine(feed).collect())
+    assert reasons == [("A", "")] + [("A", "replay")] * 4 + [("B", "")]

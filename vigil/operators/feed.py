@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from vigil.operators.changes import valid_changes
 from vigil.sources.schemas import DELETE, INSERT
 
+# Largest number of copies of one row re-created by a single task.
+COPY_CHUNK = 100_000
+
 # Quarantine reasons, in the order they are tested.
 MISSING_KEY = "missing_key"
 BAD_ACTION = "bad_action"
@@ -32,12 +35,20 @@ def quarantine(feed: DataFrame) -> DataFrame:
     its DELETE or its INSERT).
 
     Copies are counted with a grouped aggregate over whole rows (NULL equal
-    to NULL) and re-expanded, so a heavily replayed row is collapsed map-side
-    instead of being ordered in one task.
+    to NULL), which collapses a heavily replayed row map-side instead of
+    ordering it in one task, and then re-expanded in two steps (chunks of at
+    most ``COPY_CHUNK`` copies, spread round-robin, then the copies of each
+    chunk), so no task emits more than one chunk of one row's copies.
     """
     cols = feed.columns
     copies = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    expanded = copies.select(*cols, F.posexplode(F.array_repeat(F.lit(0), F.col("__copies").cast("int"))).alias("__i", "__z"))
+    n_chunks = F.ceil(F.col("__copies") / F.lit(COPY_CHUNK)).cast("int")
+    chunks = copies.select(*cols, "__copies", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("__chunk"))
+    chunks = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+    in_chunk = F.least(F.lit(COPY_CHUNK), F.col("__copies") - F.col("__chunk") * F.lit(COPY_CHUNK)).cast("int")
+    expanded = chunks.select(
+        *cols, F.posexplode(F.array_repeat(F.col("__chunk"), in_chunk)).alias("__pos", "__c")
+    ).withColumn("__i", F.col("__c") * F.lit(COPY_CHUNK) + F.col("__pos"))
     commits = feed.where(F.col("check_id").isNotNull()).groupBy("seq", "check_id").agg(
         F.bool_or(F.col("action") == DELETE).alias("__has_delete"),
         F.bool_or(F.col("action") == INSERT).alias("__has_insert"),
