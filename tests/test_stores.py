@@ -49,3 +49,21 @@ def test_batch_sink_is_exactly_once(spark, scratch):
 
     got = sorted((r.micro_batch, r.id) for r in sink.read(T.StructType([T.StructField("id", T.LongType())])).collect())
     assert got == [(0, 0), (0, 1), (1, 0)]
+
+
+def test_current_state_upsert_is_order_free_and_idempotent(spark, data_dir, scratch):
+    from vigil.plans.landing import latest_landed_per_order, merge_latest
+    from vigil.sources.tables import read_table
+
+    tables = f"{data_dir}/sf0.01"
+    landed = read_table(spark, tables, "landed_orders")
+    once = latest_landed_per_order(spark, tables, f"{scratch}/state")
+    again = latest_landed_per_order(spark, tables, f"{scratch}/state")
+    a, b, c = landed.randomSplit([0.3, 0.3, 0.4], seed=5)
+    stepwise = merge_latest(merge_latest(merge_latest(None, c), a), b)
+
+    def rows(df):
+        return sorted(tuple(str(x) for x in r) for r in df.collect())
+
+    assert rows(once) == rows(again) == rows(stepwise)
+    assert once.count() == landed.select("order_id").distinct().count()

@@ -338,9 +338,24 @@ def batch_log_audit(spark: SparkSession, tables_dir: str, as_of: datetime = CLOC
     return fresh.unionByName(unique)
 
 
-def latest_landed_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest landed version of each order (all twelve columns)."""
-    return _latest_landed(_landed(spark, tables_dir))
+def merge_latest(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Upsert ``rows`` into a current-state table of the latest version of
+    each order. The rule is a ``max`` per key, so merging batches in any
+    split and order gives the same table, and re-merging changes nothing."""
+    both = rows if previous is None else previous.select(*rows.columns).unionByName(rows)
+    return _latest_landed(both)
+
+
+def latest_landed_per_order(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Upsert landed_orders into the current-state table keyed by order_id
+    (a new version in the snapshot store at ``state_dir``) and return it."""
+    from vigil.session import work_dir
+    from vigil.sources.stores import SnapshotStore
+
+    landed = _landed(spark, tables_dir)
+    store = SnapshotStore(spark, state_dir or work_dir(spark, "landed_latest_per_order"))
+    store.write(merge_latest(store.read(landed.schema), landed))
+    return store.read(landed.schema)
 
 
 def source_to_landed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
