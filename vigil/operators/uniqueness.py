@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import KO, OK, key_struct, passes, text_is_blank
+from vigil.functions.columns import KO, OK, key_struct, text_is_blank
 
 _KEY = "__key"
 

@@ -17,9 +17,10 @@ check cannot abort the others.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -28,13 +29,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.functions.columns import ERROR, as_timestamp, key_struct, passes
+from vigil.functions.columns import ERROR, KO, OK, as_timestamp, key_struct, passes, rel_diff
 from vigil.functions.evidence import evidence_json
 from vigil.operators.consistency import effective_threshold, metric_rows, wrap_query
 from vigil.operators.definitions import is_active, load_definitions, validate_definitions
 from vigil.operators.freshness import FreshnessCase, freshness_cases
 from vigil.operators.uniqueness import UniquenessCase, uniqueness_cases
-from vigil.functions.columns import KO, OK, rel_diff
 from vigil.session import now_utc
 from vigil.sources.schemas import CONSISTENCY, FRESHNESS, RESULT_COLUMNS, RESULT_SCHEMA, UNIQUENESS
 from vigil.sources.stores import HistoryStore
@@ -63,13 +63,7 @@ def _message(exc: Exception) -> str:
 
 
 def _error(d: _Def, message: str) -> tuple:
-    return (d.idx, ERROR, evidence_text_error(message))
-
-
-def evidence_text_error(message: str) -> str:
-    import json
-
-    return json.dumps({"error": message}, ensure_ascii=False)
+    return (d.idx, ERROR, json.dumps({"error": message}, ensure_ascii=False))
 
 
 def _freshness_evidence() -> F.Column:
@@ -136,11 +130,6 @@ def _with_fallback(cases: list, collect, by_id: dict) -> list[tuple]:
         return out
 
 
-_METRIC_SCHEMA = T.StructType(
-    [T.StructField("qid", T.IntegerType()), T.StructField("metric", T.StringType()), T.StructField("value", T.DecimalType(38, 6))]
-)
-
-
 def _parallel(tasks: list, parallelism: int) -> list:
     """Run independent Spark actions from a small thread pool so the
     scheduler can overlap their stages; results keep the task order."""
@@ -286,4 +275,4 @@ def summarize(results: DataFrame) -> DataFrame:
     return results.groupBy("check_type", "result").agg(F.count(F.lit(1)).alias("n"))
 
 
-__all__: Sequence[str] = ["evaluate_definitions", "run_suite", "summarize", "catalog_resolver"]
+__all__ = ["evaluate_definitions", "run_suite", "summarize", "catalog_resolver"]
