@@ -33,21 +33,19 @@ def segmented(df: DataFrame, key: Sequence[str], order: str, k: int, segment: Co
     rows = df.withColumn(SEGMENT, segment).withColumn(CARRIED, F.lit(False))
     cols = [c for c in rows.columns if c not in key and c not in (SEGMENT, CARRIED)]
 
-    # One row per (key, segment) with its position among the key's segments;
-    # this window is sized by the number of segments, not rows.
-    segs = rows.groupBy(*key, SEGMENT).agg(F.count(F.lit(1)).alias("__n"))
-    segs = segs.select(
-        *key, SEGMENT, F.row_number().over(Window.partitionBy(*key).orderBy(SEGMENT)).alias("__pos")
-    )
-
+    # The last k rows of every segment, with the segment's position among the
+    # key's segments; the position window is sized by the number of
+    # segments, not rows.
     if k == 1:
         last = rows.groupBy(*key, SEGMENT).agg(F.max(F.struct(order, *[c for c in cols if c != order])).alias("__t"))
         tails = last.select(*key, SEGMENT, "__t.*")
     else:
         rank = F.row_number().over(Window.partitionBy(*key, SEGMENT).orderBy(F.col(order).desc()))
         tails = rows.withColumn("__r", rank).where(F.col("__r") <= k).drop("__r", CARRIED)
+    position = F.dense_rank().over(Window.partitionBy(*key).orderBy(SEGMENT))
+    tails = tails.withColumn("__pos", position)
+    segs = tails.select(*key, SEGMENT, "__pos").distinct()
 
-    tails = tails.join(segs, [*key, SEGMENT])
     shifted = tails.withColumn("__off", F.explode(F.sequence(F.lit(1), F.lit(k))))
     shifted = shifted.withColumn("__to", F.col("__pos") + F.col("__off"))
     receivers = segs.select(*key, F.col(SEGMENT).alias("__into"), F.col("__pos").alias("__to"))

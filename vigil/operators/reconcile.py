@@ -1,9 +1,9 @@
 """Key reconciliation: which keys exist on one side only?
 
 Keys compare as sets (repeats count once) with NULL equal to NULL. Both sides
-are reduced to distinct keys and matched with one null-safe full outer join;
-the distinct and the join shuffle on the same keys, so Spark reuses the
-partitioning instead of shuffling twice.
+are reduced to distinct keys and matched with one full outer join; keys are
+encoded so that the distinct and the join shuffle on the same columns, and
+each side is shuffled once.
 """
 
 from __future__ import annotations
@@ -18,17 +18,46 @@ from vigil.functions.columns import KO, OK
 SOURCE_ONLY, TARGET_ONLY = "source_only", "target_only"
 
 
+def _encoded(df: DataFrame, cols: Sequence[str], prefix: str) -> list:
+    """Null-safe equality as plain equality: each key column becomes its
+    value with NULL replaced by the type's zero, plus a NULL flag. Both the
+    distinct and the join then partition on the same columns, so the join
+    reuses the distinct's shuffle."""
+    out = []
+    for c in cols:
+        zero = F.lit(_ZERO.get(df.schema[c].dataType.typeName(), None))
+        value = F.col(c) if zero is None else F.coalesce(F.col(c), zero.cast(df.schema[c].dataType))
+        out += [value.alias(f"{prefix}v_{c}"), F.col(c).isNull().alias(f"{prefix}n_{c}")]
+    return out
+
+
+# Stand-ins for NULL per type in the encoded keys (any value works: the NULL
+# flag keeps NULL apart from a real value).
+_ZERO = {
+    "long": 0, "integer": 0, "short": 0, "byte": 0, "double": 0.0, "float": 0.0, "decimal": 0,
+    "string": "", "boolean": False, "date": "1970-01-01", "timestamp": "1970-01-01 00:00:00",
+    "timestamp_ntz": "1970-01-01 00:00:00", "binary": bytearray(),
+}
+
+
 def _one_sided(source: DataFrame, target: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     cols = [*by, *keys]
-    s = source.select(*cols).distinct().withColumn("__s", F.lit(True))
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols]).distinct().withColumn("__t", F.lit(True))
-    cond = [s[c].eqNullSafe(t[f"__t_{c}"]) for c in cols]
+    s = source.select(*_encoded(source, cols, "s")).distinct().withColumn("__s", F.lit(True))
+    t = target.select(*_encoded(target, cols, "t")).distinct().withColumn("__t", F.lit(True))
+    cond = None
+    for c in cols:
+        for kind in ("v", "n"):
+            eq = s[f"s{kind}_{c}"] == t[f"t{kind}_{c}"]
+            cond = eq if cond is None else cond & eq
     j = s.join(t, cond, "full_outer")
     side = F.when(F.col("__t").isNull(), F.lit(SOURCE_ONLY)).when(F.col("__s").isNull(), F.lit(TARGET_ONLY))
-    return j.select(
-        *[F.when(F.col("__s"), F.col(c)).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols],
-        side.alias("side"),
-    ).where(F.col("side").isNotNull())
+
+    def decoded(c: str):
+        v = F.when(F.col("__s"), F.col(f"sv_{c}")).otherwise(F.col(f"tv_{c}"))
+        n = F.when(F.col("__s"), F.col(f"sn_{c}")).otherwise(F.col(f"tn_{c}"))
+        return F.when(~n, v).alias(c)
+
+    return j.select(*[decoded(c) for c in cols], side.alias("side")).where(F.col("side").isNotNull())
 
 
 def reconcile_keys(

@@ -113,10 +113,8 @@ def cumulative_uniqueness(df: DataFrame, keys: str, step_col: str) -> DataFrame:
     )
     by_key = Window.partitionBy(_KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_key_step.withColumn("cum", F.sum("n").over(by_key))
-    became_dup = running.where((F.col("cum") >= 2) & ((F.col("cum") - F.col("n")) < 2))
-    new_dups = became_dup.groupBy("step").agg(F.count(F.lit(1)).alias("new_dups"))
-    rows_per_step = per_key_step.groupBy("step").agg(F.sum("n").alias("rows"))
-    steps = rows_per_step.join(new_dups, "step", "left").fillna(0, ["new_dups"])
+    became_dup = (F.col("cum") >= 2) & ((F.col("cum") - F.col("n")) < 2)
+    steps = running.groupBy("step").agg(F.count_if(became_dup).alias("new_dups"), F.sum("n").alias("rows"))
     # One row per step: the ordering window below is sized by the number of
     # steps (load batches), not by the number of rows.
     order = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
