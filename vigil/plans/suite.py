@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -51,6 +51,21 @@ def catalog_resolver(spark: SparkSession) -> Resolver:
     return resolve
 
 
+def mapping_resolver(tables: Mapping[str, DataFrame], fallback: Resolver | None = None) -> Resolver:
+    """Resolve ``schema.table`` from a mapping of qualified names to
+    DataFrames, then through ``fallback`` (if any)."""
+
+    def resolve(schema: str, table: str) -> DataFrame:
+        name = f"{schema}.{table}"
+        if name in tables:
+            return tables[name]
+        if fallback is None:
+            raise LookupError(f"table or view not found: {name}")
+        return fallback(schema, table)
+
+    return resolve
+
+
 @dataclass
 class _Def:
     idx: int
@@ -203,6 +218,7 @@ def evaluate_definitions(
     resolve: Resolver | None = None,
     scale: int = 6,
     parallelism: int = 4,
+    check_ids: Iterable[str] | None = None,
 ) -> DataFrame:
     """Verdicts of all active definition rows: the six result columns.
 
@@ -211,11 +227,17 @@ def evaluate_definitions(
     consistency queries run with ``spark.sql`` against the session catalog.
     All rows share one ``executed_at``: ``as_of``, the clock of the run.
     Up to ``parallelism`` independent Spark jobs are in flight at once.
+    With ``check_ids``, only those definitions run, and an id that names no
+    definition gives an ERROR row of its own.
     """
     clock = as_of or now_utc()
     resolve = resolve or catalog_resolver(spark)
-    validated = validate_definitions(load_definitions(definitions, clock)).where(is_active())
-    rows = [_Def(i, r) for i, r in enumerate(validated.collect())]
+    validated = validate_definitions(load_definitions(definitions, clock))
+    wanted = None if check_ids is None else sorted(set(check_ids))
+    if wanted is not None:
+        validated = validated.where(F.col("check_id").isin(wanted))
+    rows = [_Def(i, r) for i, r in enumerate(validated.where(is_active()).collect())]
+    unknown = [] if wanted is None else sorted(set(wanted) - {r[0] for r in validated.select("check_id").collect()})
 
     verdicts: list[tuple] = []
     by_table: dict[tuple, dict[str, list[_Def]]] = defaultdict(lambda: defaultdict(list))
@@ -251,6 +273,7 @@ def evaluate_definitions(
         (d.row.check_id, d.row.check_name, d.row.check_type, by_idx[d.idx][1], by_idx[d.idx][2], clock)
         for d in rows
     ]
+    out += [(cid, None, None, ERROR, json.dumps({"error": f"unknown check id: {cid}"}), clock) for cid in unknown]
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 
@@ -261,10 +284,11 @@ def run_suite(
     as_of: datetime | None = None,
     resolve: Resolver | None = None,
     scale: int = 6,
+    check_ids: Iterable[str] | None = None,
 ) -> DataFrame:
     """Evaluate the definitions and append the verdicts to the history at
     ``history_path`` (date-partitioned, append-only). Returns this run's rows."""
-    results = evaluate_definitions(spark, definitions, as_of, resolve, scale)
+    results = evaluate_definitions(spark, definitions, as_of, resolve, scale, check_ids=check_ids)
     if history_path is not None:
         HistoryStore(spark, history_path).append(results)
     return results.select(*RESULT_COLUMNS)
@@ -275,4 +299,4 @@ def summarize(results: DataFrame) -> DataFrame:
     return results.groupBy("check_type", "result").agg(F.count(F.lit(1)).alias("n"))
 
 
-__all__ = ["evaluate_definitions", "run_suite", "summarize", "catalog_resolver"]
+__all__ = ["evaluate_definitions", "run_suite", "summarize", "catalog_resolver", "mapping_resolver"]
