@@ -90,47 +90,57 @@ def _uniqueness_evidence() -> F.Column:
 
 
 def _run_freshness(df: DataFrame, defs: list[_Def], as_of: datetime) -> list[tuple]:
-    out, cases, by_id = [], [], {}
+    """All freshness definitions of one table; definitions sharing a column,
+    filter and SLA share one case of the fused aggregate."""
+    out, cases, owners = [], {}, defaultdict(list)
     for d in defs:
-        case = FreshnessCase(str(d.idx), d.row.columns_key, int(d.row.reference_value), d.row.where_clause)
-        try:
-            df.select(as_timestamp(case.column), passes(case.where)).schema
-        except Exception as exc:
-            out.append(_error(d, _message(exc)))
-            continue
-        cases.append(case)
-        by_id[case.case_id] = d
+        spec = (d.row.columns_key, d.row.where_clause, int(d.row.reference_value))
+        if spec not in cases:
+            column, where, sla = spec
+            case = FreshnessCase(str(len(cases)), column, sla, where)
+            try:
+                df.select(as_timestamp(case.column), passes(case.where)).schema
+            except Exception as exc:
+                out.append(_error(d, _message(exc)))
+                continue
+            cases[spec] = case
+        owners[cases[spec].case_id].append(d)
 
     def collect(cs: list[FreshnessCase]) -> list[tuple]:
         res = freshness_cases(df, cs, as_of).select("case_id", "result", _freshness_evidence().alias("details"))
-        return [(by_id[r.case_id].idx, r.result, r.details) for r in res.collect()]
+        return [(d.idx, r.result, r.details) for r in res.collect() for d in owners[r.case_id]]
 
-    out.extend(_with_fallback(cases, collect, by_id))
+    out.extend(_with_fallback(list(cases.values()), collect, owners))
     return out
 
 
 def _run_uniqueness(spark: SparkSession, df: DataFrame, defs: list[_Def]) -> list[tuple]:
-    out, cases, by_id = [], [], {}
+    """All uniqueness definitions of one table; definitions sharing a key
+    list and filter share one aggregation."""
+    out, cases, owners = [], {}, defaultdict(list)
     for d in defs:
-        case = UniquenessCase(str(d.idx), d.row.columns_key, d.row.where_clause)
-        try:
-            df.select(key_struct(case.keys), passes(case.where)).schema
-        except Exception as exc:
-            out.append(_error(d, _message(exc)))
-            continue
-        cases.append(case)
-        by_id[case.case_id] = d
+        spec = (d.row.columns_key, d.row.where_clause)
+        if spec not in cases:
+            case = UniquenessCase(str(len(cases)), *spec)
+            try:
+                df.select(key_struct(case.keys), passes(case.where)).schema
+            except Exception as exc:
+                out.append(_error(d, _message(exc)))
+                continue
+            cases[spec] = case
+        owners[cases[spec].case_id].append(d)
 
     def collect(cs: list[UniquenessCase]) -> list[tuple]:
         res = uniqueness_cases(spark, df, cs).select("case_id", "result", _uniqueness_evidence().alias("details"))
-        return [(by_id[r.case_id].idx, r.result, r.details) for r in res.collect()]
+        return [(d.idx, r.result, r.details) for r in res.collect() for d in owners[r.case_id]]
 
-    out.extend(_with_fallback(cases, collect, by_id))
+    out.extend(_with_fallback(list(cases.values()), collect, owners))
     return out
 
 
-def _with_fallback(cases: list, collect, by_id: dict) -> list[tuple]:
-    """Evaluate all cases together; if that fails, one by one."""
+def _with_fallback(cases: list, collect, owners: dict) -> list[tuple]:
+    """Evaluate all cases together; if that fails, one by one, so a failing
+    case gives ERROR rows only for its own definitions."""
     if not cases:
         return []
     try:
@@ -141,7 +151,7 @@ def _with_fallback(cases: list, collect, by_id: dict) -> list[tuple]:
             try:
                 out.extend(collect([c]))
             except Exception as exc:
-                out.append(_error(by_id[c.case_id], _message(exc)))
+                out.extend(_error(d, _message(exc)) for d in owners[c.case_id])
         return out
 
 
