@@ -182,8 +182,15 @@ def hourly_freshness_backfill(spark: SparkSession, tables_dir: str, sla_minutes:
     )
 
 
-def _latest_landed(landed: DataFrame) -> DataFrame:
-    """Latest landed version of each order: greatest loaded_at, then row_id."""
+def _latest_landed(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest landed version of each order: greatest loaded_at, then row_id.
+
+    Pass the ``columns`` a caller needs: fields inside the aggregated struct
+    are not pruned by the optimizer, so unneeded wide columns (the raw
+    payload) would otherwise travel through the shuffle.
+    """
+    if columns is not None:
+        landed = landed.select(*dict.fromkeys(["order_id", "loaded_at", "row_id", *columns]))
     cols = landed.columns
     ordered = F.struct(F.col("loaded_at").alias("__l"), F.col("row_id").alias("__r"), F.struct(*cols).alias("row"))
     return landed.groupBy("order_id").agg(F.max(ordered).alias("w")).select("w.row.*")
@@ -195,7 +202,7 @@ def daily_amount_consistency(spark: SparkSession, tables_dir: str, threshold: fl
     use_utc(spark)
     dec = f"decimal(38,{scale})"
     source = read_table(spark, tables_dir, "source_orders")
-    latest = _latest_landed(read_table(spark, tables_dir, "landed_orders"))
+    latest = _latest_landed(read_table(spark, tables_dir, "landed_orders"), ["order_ts", "amount"])
 
     def per_day(df: DataFrame, ts: str, prefix: str) -> DataFrame:
         return (
@@ -365,7 +372,7 @@ def source_to_landed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     use_utc(spark)
     cols = ["order_id", "customer_ref", "store_code", "status", "amount", "currency"]
-    before = _latest_landed(read_table(spark, tables_dir, "landed_orders")).select(*cols)
+    before = _latest_landed(read_table(spark, tables_dir, "landed_orders"), cols).select(*cols)
     after = read_table(spark, tables_dir, "source_orders").select(*cols)
     return table_changes(before, after, ["order_id"])
 
