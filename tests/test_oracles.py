@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck_connection
-from vigil.plans import checks, definitions, history, landing
+from vigil.plans import checks, definitions, history, landing, shared
 from vigil.plans.oracles import oracle_queries
 
 JOBS = {
@@ -55,6 +55,10 @@ JOBS = {
     "change_feed_quarantine": definitions.feed_quarantine,
     "register_definitions": definitions.register_definitions,
     "definition_coverage": definitions.coverage,
+    "freshness_fixture": shared.events_freshness_cases,
+    "uniqueness_fixture": shared.shared_key_uniqueness,
+    "consistency_fixture": shared.orders_lineitem_consistency,
+    "reconcile_fixture": shared.shared_key_reconciliation,
 }
 
 
