@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import is_blank
@@ -93,9 +93,11 @@ def validate_definitions(defs: DataFrame) -> DataFrame:
     that fails (missing_required, duplicate_id, unsupported_type,
     missing_columns_key, missing_sla, missing_query). Validity ignores
     ``is_active`` and whether the target table exists."""
-    per_id = Window.partitionBy("check_id")
-    counted = defs.withColumn("__id_count", F.count(F.lit(1)).over(per_id))
-    return counted.withColumn("reason", rejection_reason()).drop("__id_count")
+    # A grouped count joined back (not a window over check_id), so an id
+    # repeated on many rows is counted with partial aggregation.
+    counts = defs.groupBy("check_id").agg(F.count(F.lit(1)).alias("__id_count"))
+    counted = defs.join(counts, defs["check_id"].eqNullSafe(counts["check_id"]), "left").drop(counts["check_id"])
+    return counted.withColumn("reason", rejection_reason()).drop("__id_count").select(*defs.columns, "reason")
 
 
 def runnable(validated: DataFrame) -> DataFrame:
