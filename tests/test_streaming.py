@@ -95,3 +95,31 @@ def test_follow_changes_equals_sync(spark, data_dir, scratch):
     assert key(got) == key(want)
     again = follow_changes(file_stream(spark, folder, CHANGE_SCHEMA, "*.parquet", 1), defs, ["check_id"], run)
     assert key(again) == key(want)
+
+
+def test_uniqueness_monitor_counts_keys_in_the_batch_they_repeat(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    folder = f"{scratch}/keys"
+    # Made-up keys: B repeats inside the first batch, A across the first two,
+    # C gets three more rows in the third, D and a NULL key never repeat
+    # until the NULL key's second row in the third batch.
+    batches = [
+        [("A", 1), ("B", 1), ("B", 2), ("C", 1), ("D", 1), (None, 1)],
+        [("A", 2)],
+        [("A", 3), ("C", 2), ("C", 3), ("C", 4), (None, 2)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{i}")
+    run = StreamRun(f"{scratch}/cp", f"{scratch}/out", 1)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+    final = monitor_uniqueness(stream, "k", CLOCK, run)
+    assert tuple(final.first()) == ("KO", 4, "k", 12)
+    import json
+
+    per_batch = sorted(
+        (r.micro_batch, json.loads(r.details)["duplicate_keys"], json.loads(r.details)["total_rows"])
+        for r in monitor_history(run, spark).collect()
+    )
+    assert per_batch == [(0, 1, 6), (1, 2, 7), (2, 4, 12)]

@@ -4,10 +4,11 @@ Each verdict covers every row seen so far (no watermark, no row dropped as
 late), so after any batch it equals the batch check over all rows so far.
 
 * Freshness keeps one streaming aggregate row (max and count).
-* Uniqueness keeps a row count per key in the state store and turns each
-  batch's count changes into changes of the running totals: Spark rejects
-  two chained streaming aggregations, and re-emitting every key each batch
-  would cost the whole key set per batch.
+* Uniqueness keeps, per key, built-in aggregates from which each batch can
+  tell which keys first became duplicates in it (see
+  :func:`monitor_uniqueness`); Spark rejects two chained streaming
+  aggregations, and re-emitting every key each batch would cost the whole
+  key set per batch.
 * Duplicate alerts keep, per key, its row count and its two smallest load
   times, and fire once, when the key's second row arrives.
 * Batch reconciliation keeps landed row counts per load batch.
@@ -133,26 +134,6 @@ def latest(sink: BatchSink, schema: T.StructType) -> DataFrame:
     return rows.join(top, MICRO_BATCH, "left_semi").select(*schema.fieldNames())
 
 
-_COUNT_STATE = T.StructType([T.StructField("n", T.LongType())])
-_COUNT_CHANGE = T.StructType([T.StructField("old", T.LongType()), T.StructField("new", T.LongType())])
-
-
-def _count_rows():
-    """Per-key state update: the key's row count before and after the batch.
-
-    Built by a factory so the function travels with the job to the Python
-    workers instead of being imported there by name.
-    """
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.get[0] if state.exists else 0
-        new = old + sum(len(b) for b in batches)
-        state.update((new,))
-        yield pd.DataFrame({"old": [old], "new": [new]})
-
-    return update
-
-
 _UNIQUENESS_VERDICT = T.StructType(
     [
         T.StructField("result", T.StringType()),
@@ -173,35 +154,66 @@ def monitor_uniqueness(
 ) -> DataFrame:
     """Run the uniqueness monitor over everything available and return the
     latest cumulative verdict ``(result, duplicate_keys, key_columns,
-    total_rows)``; one UNIQUENESS history row per micro-batch."""
+    total_rows)``; one UNIQUENESS history row per micro-batch.
+
+    Built-in streaming aggregation only. Every row is tagged with its
+    micro-batch time ``T`` (``current_timestamp()`` is fixed per batch and
+    increases from batch to batch), and the state keeps per key its count
+    ``n`` with ``min(T)``, ``max(T)`` and ``sum(T)``. A key emitted in a batch
+    has ``max(T)`` equal to that batch's time, and it became a duplicate in
+    that batch exactly when ``n >= 2`` and either it first appeared in this
+    batch (``min(T) = max(T)``) or exactly one of its rows came earlier, which
+    holds if and only if ``sum(T) = min(T) + (n - 1) * max(T)``. One extra
+    group, fed by every row, carries the running row count.
+    """
     spark = stream.sparkSession
     verdicts = BatchSink(spark, f"{run.output}/verdicts")
     history = BatchSink(spark, f"{run.output}/history")
     rows = stream if where is None else stream.where(passes(where))
-    keyed = rows.select(key_struct(keys).alias("__k")).select("__k.*")
-    changes = keyed.groupBy(*keyed.columns).applyInPandasWithState(
-        _count_rows(), _COUNT_CHANGE, _COUNT_STATE, "update", GroupStateTimeout.NoTimeout
+    key = key_struct(keys)
+    key_type = rows.select(key.alias("k")).schema["k"].dataType
+    groups = F.array(
+        F.struct(F.lit(0).alias("kind"), key.alias("k")),
+        F.struct(F.lit(1).alias("kind"), F.lit(None).cast(key_type).alias("k")),
+    )
+    tagged = rows.select(
+        F.inline(groups), F.unix_micros(F.current_timestamp()).cast("decimal(38,0)").alias("t")
+    )
+    state = tagged.groupBy("kind", "k").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("t").alias("t_min"),
+        F.max("t").alias("t_max"),
+        F.sum("t").alias("t_sum"),
+    )
+    became_duplicate = (
+        (F.col("kind") == 0)
+        & (F.col("n") >= 2)
+        & (
+            (F.col("t_min") == F.col("t_max"))
+            | (F.col("t_sum") == F.col("t_min") + (F.col("n") - 1) * F.col("t_max"))
+        )
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if not verdicts.is_committed(batch_id):
             delta = batch.agg(
-                F.coalesce(F.sum(F.col("new") - F.col("old")), F.lit(0)).alias("rows"),
-                F.count_if((F.col("old") < 2) & (F.col("new") >= 2)).alias("dups"),
+                F.max(F.when(F.col("kind") == 1, F.col("n"))).alias("rows"),
+                F.count_if(became_duplicate).alias("dups"),
             ).first()
             previous = verdicts.latest_before(batch_id)
             dups, total = 0, 0
             if previous is not None:
                 prev = spark.read.schema(_UNIQUENESS_VERDICT).parquet(verdicts.path_of(previous)).first()
                 dups, total = prev.duplicate_keys, prev.total_rows
-            dups, total = dups + delta.dups, total + delta.rows
+            dups = dups + delta.dups
+            total = total if delta.rows is None else delta.rows
             row = [(OK if dups == 0 else KO, dups, keys, total)]
             verdicts.write(spark.createDataFrame(row, _UNIQUENESS_VERDICT), batch_id)
         verdict = spark.read.schema(_UNIQUENESS_VERDICT).parquet(verdicts.path_of(batch_id))
         evidence = evidence_json(F.struct("duplicate_keys", "key_columns", "total_rows"))
         history.write(_history_rows(verdict, check_id, check_id, UNIQUENESS, evidence, as_of), batch_id)
 
-    _start(changes.writeStream.outputMode("update").foreachBatch(each), run)
+    _start(state.writeStream.outputMode("update").foreachBatch(each), run)
     return latest(verdicts, _UNIQUENESS_VERDICT)
 
 
