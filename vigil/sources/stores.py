@@ -129,10 +129,18 @@ class HistoryStore:
         out = results.select(*cols)
         return out.withColumn("executed_date", utc_date(F.col("executed_at")))
 
+    @staticmethod
+    def _by_date(results: DataFrame) -> DataFrame:
+        """Group rows by date before a partitioned write. The rebalance hint
+        lets adaptive execution split a date holding many rows over several
+        tasks and merge small ones, instead of every task writing a small
+        file for every date it holds."""
+        return HistoryStore._conform(results).hint("rebalance", "executed_date")
+
     def append(self, results: DataFrame) -> None:
         """Append verdict rows; a repeated append adds the rows again."""
         row = self._current()
-        self._conform(results).write.mode("append").partitionBy("executed_date").parquet(row.data_path)
+        self._by_date(results).write.mode("append").partitionBy("executed_date").parquet(row.data_path)
 
     def read(self) -> DataFrame:
         """The visible history: six result columns plus ``executed_date``."""
@@ -148,7 +156,7 @@ class HistoryStore:
         """Publish ``results`` as the new content of the history."""
         row = self._current()
         path = f"{self.base}/data/v{row.version + 1}-{uuid.uuid4().hex}"
-        self._conform(results).write.mode("errorifexists").partitionBy("executed_date").parquet(path)
+        self._by_date(results).write.mode("errorifexists").partitionBy("executed_date").parquet(path)
         self._log.commit(row.version + 1, path, row.floor_date)
 
     def retain_from(self, cutoff: datetime | date) -> None:
