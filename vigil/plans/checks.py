@@ -1,7 +1,7 @@
 """Jobs that run the declared check suite over a folder of tables.
 
 The loader's tables are exposed to the checks as ``landing.<name>`` and the
-shared reference tables as ``testdata.<name>``; any other ``schema.table``
+shared tables as ``testdata.<name>``; any other ``schema.table``
 named by a definition is missing and gives an ERROR verdict.
 """
 

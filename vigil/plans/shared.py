@@ -1,4 +1,4 @@
-"""Checks over the shared reference tables (events, orders, lineitem,
+"""Checks over the shared tables (events, orders, lineitem,
 documents, labels): fixed case lists evaluated by the library operators."""
 
 from __future__ import annotations
