@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import minutes_between
+from vigil.functions.columns import key_struct, minutes_between, passes
 
 # log2 of the HyperLogLog sketch size (DataSketches): 2^16 registers give a
 # relative standard error near 0.4%, far inside a 5% bound, in a fixed 64 KiB
@@ -75,8 +75,6 @@ def approx_key_tuples(df: DataFrame, cases: Sequence[tuple[str, str, str | None]
     NULL, so NULLs count as their own values and (NULL, x) differs from
     (x, NULL).
     """
-    from vigil.functions.columns import key_struct, passes
-
     aggs = []
     for i, (_, keys, where) in enumerate(cases):
         mask = passes(where)

@@ -14,11 +14,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.plans.definitions import read_definitions
+from vigil.operators.definitions import is_active
+from vigil.plans.checks import expose_tables
+from vigil.plans.definitions import read_definitions, validated_definitions
 from vigil.plans.landing import batch_row_count_verdicts
 from vigil.session import use_utc, utc, work_dir
 from vigil.sources.schemas import CHANGE_SCHEMA, LANDED_ORDERS_SCHEMA
 from vigil.sources.tables import read_table
+from vigil.streaming.cadence import rerun_on_cadence
 from vigil.streaming.follow import follow_changes
 from vigil.streaming.monitors import (
     StreamRun,
@@ -99,11 +102,6 @@ def stream_results_history(spark: SparkSession, tables_dir: str, as_of: datetime
 def consistency_rerun_loop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-run the declared consistency checks on their cadence while
     landed_orders rows keep arriving; returns the stored verdicts."""
-    from vigil.operators.definitions import is_active
-    from vigil.plans.checks import expose_tables
-    from vigil.plans.definitions import validated_definitions
-    from vigil.streaming.cadence import rerun_on_cadence
-
     use_utc(spark)
     expose_tables(spark, tables_dir)
     defs = validated_definitions(spark, tables_dir).where(F.col("reason").isNull() & is_active()).drop("reason")
