@@ -1,7 +1,7 @@
 """Command line: run a job over a folder of tables and store its result.
 
-    spark-submit -m vigil list
-    spark-submit -m vigil run <job> <tables_dir> <output_dir>
+    python -m vigil list
+    spark-submit --py-files vigil.zip vigil/__main__.py run <job> <tables_dir> <output_dir>
 
 ``<job>`` is ``module.function`` under ``vigil.plans`` (for example
 ``checks.run_check_suite`` or ``landing.landed_order_uniqueness``). The
