@@ -123,3 +123,22 @@ def test_uniqueness_monitor_counts_keys_in_the_batch_they_repeat(spark, scratch)
         for r in monitor_history(run, spark).collect()
     )
     assert per_batch == [(0, 1, 6), (1, 2, 7), (2, 4, 12)]
+
+
+def test_monitor_stream_dispatches_on_definition(spark, data_dir, scratch):
+    import pytest
+
+    from vigil.streaming.monitors import monitor_stream
+
+    tables = f"{data_dir}/sf0.01"
+    landed = read_table(spark, tables, "landed_orders")
+    stream = file_stream(spark, tables, LANDED_ORDERS_SCHEMA, "landed_orders.parquet")
+    fresh = {"check_id": "F", "check_type": "FRESHNESS", "columns_key": "loaded_at", "reference_value": 60,
+             "where_clause": "store_code = 'ST-0042'"}
+    got = monitor_stream(stream, fresh, StreamRun(f"{scratch}/f/cp", f"{scratch}/f/out"), CLOCK).first()
+    assert tuple(got) == tuple(check_freshness(landed, "loaded_at", 60, "store_code = 'ST-0042'", CLOCK).first())
+    unique = {"check_id": "U", "check_type": "UNIQUENESS", "columns_key": "order_id, batch_id", "where_clause": None}
+    got = monitor_stream(stream, unique, StreamRun(f"{scratch}/u/cp", f"{scratch}/u/out"), CLOCK).first()
+    assert tuple(got) == tuple(check_uniqueness(landed, "order_id, batch_id").first())
+    with pytest.raises(ValueError):
+        monitor_stream(stream, {"check_type": "CONSISTENCY"}, StreamRun(f"{scratch}/c/cp", f"{scratch}/c/out"), CLOCK)

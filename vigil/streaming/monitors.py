@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.columns import KO, OK, as_timestamp, freshness_verdict, key_struct, passes, sla_floor
 from vigil.functions.evidence import evidence_json
+from vigil.session import now_utc
 from vigil.sources.schemas import FRESHNESS, RESULT_SCHEMA, UNIQUENESS
 from vigil.sources.stores import MICRO_BATCH, BatchSink
 
@@ -313,3 +314,22 @@ def running_counts(stream: DataFrame, key: str, run: StreamRun) -> DataFrame:
     rows = updates.read(schema)
     newest = rows.groupBy(key).agg(F.max(F.struct(MICRO_BATCH, "n")).alias("w"))
     return newest.select(key, F.col("w.n").alias("n"))
+
+
+def monitor_stream(stream: DataFrame, definition, run: StreamRun, as_of: datetime | None = None) -> DataFrame:
+    """Monitor a stream with one declared FRESHNESS or UNIQUENESS definition
+    (a definitions row or a mapping with the definition columns).
+
+    Returns the latest cumulative verdict of the matching monitor; history
+    rows carry the definition's ``check_id``. Consistency compares arbitrary
+    queries and has no incremental form: run it in batch on a cadence.
+    """
+    d = definition.asDict() if hasattr(definition, "asDict") else dict(definition)
+    clock = as_of or now_utc()
+    if d["check_type"] == FRESHNESS:
+        return monitor_freshness(
+            stream, d["columns_key"], int(d["reference_value"]), clock, run, d["check_id"], d.get("where_clause")
+        )
+    if d["check_type"] == UNIQUENESS:
+        return monitor_uniqueness(stream, d["columns_key"], clock, run, d["check_id"], d.get("where_clause"))
+    raise ValueError(f"check type {d['check_type']!r} cannot be monitored on a stream")
