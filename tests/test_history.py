@@ -35,7 +35,8 @@ def made_up_history(spark, n=600, seed=3):
 def test_segmented_lag_equals_plain_lag(spark):
     df = made_up_history(spark).select("check_id", "executed_at", "result").distinct()
     df = df.groupBy("check_id", "executed_at").agg(F.max("result").alias("result"))
-    seg = segmented(df, ["check_id"], "executed_at", 1, F.date_trunc("hour", "executed_at"))
+    seg = segmented(df, ["check_id"], "executed_at", 1, rows_per_segment=7)
+    assert seg.where(F.col(CARRIED)).count() > 0
     w = Window.partitionBy("check_id", SEGMENT).orderBy("executed_at")
     got = seg.select("check_id", "executed_at", F.lag("result").over(w).alias("p"), F.lag("executed_at").over(w).alias("pt"), CARRIED)
     got = sorted(tuple(r)[:4] for r in got.where(~F.col(CARRIED)).collect())
@@ -46,7 +47,8 @@ def test_segmented_lag_equals_plain_lag(spark):
     assert got == want
 
 
-def test_transitions_and_anomalies_equal_pandas(spark):
+def test_transitions_and_anomalies_equal_pandas(spark, monkeypatch):
+    monkeypatch.setattr(R, "RUNS_PER_SEGMENT", 9)
     history = made_up_history(spark)
     pdf = history.toPandas().drop_duplicates()
     sev = {"OK": 0, "KO": 1, "ERROR": 3}

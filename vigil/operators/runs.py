@@ -19,8 +19,9 @@ from vigil.functions.evidence import as_instant, as_long, details_map, field
 from vigil.functions.windows import CARRIED, SEGMENT, segmented
 from vigil.sources.schemas import CONSISTENCY, FRESHNESS, RESULT_COLUMNS
 
-# Runs of a check are split into segments of this width for ordered windows.
-SEGMENT_UNIT = "hour"
+# Runs of one check are ordered in segments of about this many runs, so a
+# check with a large share of all runs is spread over several tasks.
+RUNS_PER_SEGMENT = 100_000
 
 
 def distinct_runs(history: DataFrame) -> DataFrame:
@@ -156,14 +157,10 @@ def failure_streaks(history: DataFrame) -> DataFrame:
     )
 
 
-def _segment(ts: str):
-    return F.date_trunc(SEGMENT_UNIT, F.col(ts))
-
-
 def transitions(history: DataFrame) -> DataFrame:
     """Every run whose verdict differs (NULL-safely) from the previous run of
     the same check; the first run of a check is never a transition."""
-    seg = segmented(runs(history), ["check_id"], "executed_at", 1, _segment("executed_at"))
+    seg = segmented(runs(history), ["check_id"], "executed_at", 1, RUNS_PER_SEGMENT)
     w = Window.partitionBy("check_id", SEGMENT).orderBy("executed_at")
     with_prev = seg.select(
         "check_id",
@@ -218,7 +215,7 @@ def row_count_anomalies(
     ``min_runs`` of them)."""
     n = normalize_details(distinct_runs(history)).where(F.col("total_rows").isNotNull())
     base = n.select("check_id", "executed_at", "total_rows").distinct()
-    seg = segmented(base, ["check_id"], "executed_at", window_runs, _segment("executed_at"))
+    seg = segmented(base, ["check_id"], "executed_at", window_runs, RUNS_PER_SEGMENT)
     w = Window.partitionBy("check_id", SEGMENT).orderBy("executed_at").rowsBetween(-window_runs, -1)
     x = F.col("total_rows").cast("double")
     stats = seg.select(
