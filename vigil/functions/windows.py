@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.session import reliable_checkpoint
+
 SEGMENT = "__seg"
 CARRIED = "__carried"
 
@@ -33,6 +35,8 @@ def segmented(df: DataFrame, key: Sequence[str], order: str, k: int, rows_per_se
     rows with ``__carried`` false. ``order`` must be unique within a key.
     """
     key = list(key)
+    # The input feeds the per-key sizes, the rows and the segment tails.
+    df = reliable_checkpoint(df)
     if isinstance(df.schema[order].dataType, (T.TimestampType, T.TimestampNTZType)):
         pos = F.unix_micros(F.col(order).cast("timestamp"))
     else:

@@ -44,3 +44,13 @@ def work_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A new, unique folder for one run of ``job`` under ``base`` or the shared root."""
     root = (base or shared_root(spark)).rstrip("/")
     return f"{root}/vigil/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: cuts the lineage
+    of a DataFrame that several branches of a plan read, so its input is
+    computed once and survives the loss of executors."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
