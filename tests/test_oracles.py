@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck_connection
-from vigil.plans import checks, definitions, history, landing, shared
+from vigil.plans import checks, definitions, history, landing, shared, streams
 from vigil.plans.oracles import oracle_queries
 
 JOBS = {
@@ -59,6 +59,12 @@ JOBS = {
     "uniqueness_fixture": shared.shared_key_uniqueness,
     "consistency_fixture": shared.orders_lineitem_consistency,
     "reconcile_fixture": shared.shared_key_reconciliation,
+    "functionality_check": checks.functionality_definitions,
+    "monitor_freshness_stream": streams.landed_freshness_stream,
+    "monitor_uniqueness_stream": streams.landed_uniqueness_stream,
+    "stream_batch_reconciliation": streams.landed_batch_reconciliation,
+    "follow_definition_changes": streams.follow_definition_changes,
+    "stream_duplicate_alerts": streams.landed_duplicate_alerts,
 }
 
 
