@@ -67,3 +67,24 @@ def test_current_state_upsert_is_order_free_and_idempotent(spark, data_dir, scra
 
     assert rows(once) == rows(again) == rows(stepwise)
     assert once.count() == landed.select("order_id").distinct().count()
+
+
+def test_incremental_upsert_equals_full_rebuild(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from vigil.plans.landing import merge_latest, upsert_new_batches
+    from vigil.sources.tables import read_table
+
+    landed = read_table(spark, f"{data_dir}/sf0.01", "landed_orders")
+    ids = sorted(r.batch_id for r in landed.select("batch_id").distinct().collect())
+    late = ids[len(ids) // 2 :]
+    state = f"{scratch}/incremental"
+    # Later batches arrive first, then everything (only the rest is new), then a rerun.
+    upsert_new_batches(landed.where(F.col("batch_id").isin(late)), state)
+    upsert_new_batches(landed, state)
+    final = upsert_new_batches(landed, state)
+
+    def rows(df):
+        return sorted(tuple(str(x) for x in r) for r in df.collect())
+
+    assert rows(final) == rows(merge_latest(None, landed))

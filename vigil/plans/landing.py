@@ -198,6 +198,31 @@ def _latest_landed(landed: DataFrame, columns: list[str] | None = None) -> DataF
     return landed.groupBy("order_id").agg(F.max(ordered).alias("w")).select("w.row.*")
 
 
+def upsert_new_batches(landed: DataFrame, state_dir: str) -> DataFrame:
+    """Incremental form of :func:`latest_landed_per_order` for large tables.
+
+    The store at ``state_dir`` keeps the current-state table and a log of the
+    load batches already merged. Only rows of batches not yet in the log are
+    read (a semi-join on ``batch_id``, which dynamic partition pruning turns
+    into skipped files when the landed table is partitioned by it) and merged
+    into the previous version. The merge is a
+    ``max`` per order, so batches may arrive in any order; a rerun with no new
+    batch publishes an identical version. Returns the new current state.
+    """
+    spark = landed.sparkSession
+    store = SnapshotStore(spark, f"{state_dir}/state")
+    merged = SnapshotStore(spark, f"{state_dir}/merged_batches")
+    done = merged.read()
+    batches = landed.select("batch_id").distinct()
+    new = batches if done is None else batches.join(done, "batch_id", "left_anti")
+    rows = landed.join(new, "batch_id", "left_semi")
+    # State first, then the log: after a failure in between, the next run
+    # merges those batches again, which the max-merge makes harmless.
+    store.write(merge_latest(store.read(landed.schema), rows))
+    merged.write(new if done is None else done.unionByName(new))
+    return store.read(landed.schema)
+
+
 def daily_amount_consistency(spark: SparkSession, tables_dir: str, threshold: float = 0.05, scale: int = 6) -> DataFrame:
     """Order count and amount per UTC day: source (by created_at) against the
     latest landed version of each order (by order_ts)."""
