@@ -169,3 +169,33 @@ def shingle_sets(found: Words, size: int) -> Iterator[np.ndarray]:
             yield mix(np.array([whole], _U))
         else:
             yield runs[:0]
+
+
+class HashIndex:
+    """Row numbers by 64-bit hash (not 0), in an open-addressing table."""
+
+    def __init__(self, capacity: int) -> None:
+        slots = 1 << max(4, (2 * capacity).bit_length())
+        self.keys, self.rows, self.mask = np.zeros(slots, _U), np.zeros(slots, np.int32), slots - 1
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash, or -1."""
+        slot = (hashes & _U(self.mask)).astype(np.int64)
+        rows, left = np.full(len(hashes), -1, np.int32), np.arange(len(hashes))
+        while len(left):
+            there = self.keys[slot]
+            hit = there == hashes[left]
+            rows[left[hit]] = self.rows[slot[hit]]
+            on = ~hit & (there != 0)
+            left, slot = left[on], (slot[on] + 1) & self.mask
+        return rows
+
+    def add(self, hashes: np.ndarray, rows: np.ndarray) -> None:
+        """Add distinct hashes that the table does not hold."""
+        slot = (hashes & _U(self.mask)).astype(np.int64)
+        while len(hashes):
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = hashes[free]  # of several for one slot, one wins
+            won = free & (self.keys[slot] == hashes)
+            self.rows[slot[won]] = rows[won]
+            hashes, rows, slot = hashes[~won], rows[~won], (slot[~won] + 1) & self.mask

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.decontamination import benchmark_passages
+from vigil.llm.grading import expected_grades, fit_grades
+from vigil.llm.language_model import language_scores
 from vigil.llm.line_dedup import kept_text, repeated_lines
 from vigil.llm.main_text import main_texts
 from vigil.llm.mixing import mix, targets, word_count
 from vigil.llm.near_duplicates import near_duplicates
+from vigil.llm.spot_signatures import fingerprint, likeness, spot_signatures, with_next
 from vigil.llm.tables import stored
 from vigil.llm.token_shards import encode_corpus
 from vigil.llm.toxicity import fit_toxicity, held_out, toxicity
@@ -101,6 +104,16 @@ def mixed(documents: DataFrame) -> DataFrame:
     return chosen.join(table, F.col("of").eqNullSafe(F.col("source"))).drop("of", "sources")
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """``documents``, each row as often as the mix uses it. Rows that agree in
+    id and text are used alike."""
+    uses = mixed(documents).where("copies > 0").groupBy("doc_id", "order").agg(F.max("copies").alias("copies"))
+    uses = uses.select(F.struct("doc_id", "order").alias("key"), "copies")
+    rows = documents.select(F.struct("doc_id", text_order().alias("order")).alias("key"), F.struct("*").alias("row"))
+    used = rows.join(uses, rows["key"] == uses["key"])
+    return used.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a mix takes that brings each source
     near its target."""
@@ -112,3 +125,51 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page and its length."""
     return main_texts(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, in which the start
+    of the next document replaces the second half, and how alike they are."""
+    followed = with_next(read_table(spark, tables, "documents"))
+    text, after = (F.coalesce(c, F.lit("")) for c in ("text", "next_text"))
+    n = F.length(text)
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), n - half), F.substring(after, F.lit(1), half))
+    # Sets are stored, so that each text is read for its signatures once.
+    sets = stored(
+        followed.select(
+            "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+            spot_signatures(text).alias("own"), spot_signatures(edited).alias("edited"),
+            spot_signatures(after).alias("next"),
+        ),
+        "signatures",
+    )
+    return sets.select(
+        "doc_id", "n_chars", "edited_sha256",
+        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of every document under a word-count model and an
+    attention model. One seventh of the documents is kept from learning."""
+    documents, seventh = read_table(spark, tables, "documents"), held_out(7, 2)
+    scores = language_scores(documents, ~seventh, tokenizer_file())
+    return scores.select(
+        "doc_id", seventh.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_grades(spark: SparkSession, tables: str) -> DataFrame:
+    """An expected grade for every document, learned from four fifths of the
+    rated ones: 0 for low quality, 1 for good but toxic, 2 for good text.
+    ``kept`` marks those that are more likely than not to have the top grade."""
+    documents, fifth = read_table(spark, tables, "documents"), held_out(5, 0)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") > 0, 1).when(F.col("quality") > 0, 2)
+    ratings = read_table(spark, tables, "labels").where(~fifth).select("doc_id", grade.alias("grade"))
+    graded = expected_grades(documents.select("doc_id", "text"), fit_grades(documents, ratings, 3))
+    return graded.select(
+        "doc_id", fifth.alias("held_out"), "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept")
+    )

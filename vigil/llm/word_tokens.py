@@ -32,17 +32,17 @@ def _byte_letters() -> dict[int, int]:
 
 
 class WordTokens:
-    """Ids of words by hash, in an open-addressing table of numpy arrays."""
+    """Ids of words by hash."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.letters = _byte_letters()
+        self.size = self.tokenizer.get_vocab_size()
         self.clear()
 
     def clear(self) -> None:
-        self.keys = np.zeros(4 * MAX_WORDS, np.uint64)
-        self.rows = np.zeros(4 * MAX_WORDS, np.int32)
+        self.index = arrays.HashIndex(MAX_WORDS)
         self.begin = np.zeros(MAX_WORDS + 1, np.int32)
         self.ids = np.zeros(1 << 16, np.uint16)
         self.n = 0
@@ -63,20 +63,6 @@ class WordTokens:
         others = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
         return [self._piece(m[1]) + self._piece(m[2]) if m else next(others).ids for m in plain]
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash, or -1."""
-        mask = np.uint64(len(self.keys) - 1)
-        slot = (hashes & mask).astype(np.int64)
-        rows = np.full(len(hashes), -1, np.int32)
-        left = np.arange(len(hashes))
-        while len(left):
-            there = self.keys[slot]
-            hit = there == hashes[left]
-            rows[left[hit]] = self.rows[slot[hit]]
-            on = ~hit & (there != 0)
-            left, slot = left[on], (slot[on] + 1) & int(mask)
-        return rows
-
     def _learn(self, texts: arrays.Texts, found: arrays.Words, at: np.ndarray) -> None:
         """Add the words at the given distinct positions."""
         limit = np.append(found.starts, len(texts.data))
@@ -92,18 +78,12 @@ class WordTokens:
         rows = np.arange(self.n, self.n + len(at))
         self.begin[rows + 1] = used + np.cumsum([len(word) for word in ids])
         self.n += len(at)
-        keys, slot = found.hashes[at], (found.hashes[at] & np.uint64(len(self.keys) - 1)).astype(np.int64)
-        while len(keys):
-            free = self.keys[slot] == 0
-            self.keys[slot[free]] = keys[free]  # of several for one slot, one wins
-            won = free & (self.keys[slot] == keys)
-            self.rows[slot[won]] = rows[won]
-            keys, rows, slot = keys[~won], rows[~won], (slot[~won] + 1) & (len(self.keys) - 1)
+        self.index.add(found.hashes[at], rows)
 
     def encode(self, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds between them."""
         found = arrays.words(texts)
-        rows = self._find(found.hashes)
+        rows = self.index.find(found.hashes)
         if (rows < 0).any():
             _, at = np.unique(np.where(rows < 0, found.hashes, 0), return_index=True)
             at = at[rows[at] < 0]
@@ -113,7 +93,7 @@ class WordTokens:
             if len(at) > MAX_WORDS:
                 raise ValueError(f"a text has more than {MAX_WORDS} distinct words")
             self._learn(texts, found, at)
-            rows = self._find(found.hashes)
+            rows = self.index.find(found.hashes)
         begin = self.begin[rows]
         sizes = self.begin[rows + 1] - begin
         ends = np.cumsum(sizes, dtype=np.int64)
