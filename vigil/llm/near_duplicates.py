@@ -10,9 +10,10 @@ every pair within that distance shares an index key. At a similarity of 0.75,
 27 or fewer symbols differ with probability 0.999.
 
 Pairs found are confirmed on the full shingle sets. Documents with equal sets
-are one node from the start. Groups that share a key are never expanded into
-all pairs: members are first compared with one common document, and only what
-that leaves apart is compared further.
+are one node from the start. Groups that share a key are not expanded into all
+pairs: members are first compared with the most central of them, the one that
+shares most keys with others, and only what that leaves apart is compared
+further.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, thresho
         .mapInArrow(_near, "a long, b long")
     )
     pairs = stored(pairs, "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
     sets = stored(texts.mapInArrow(_full_sets, "node long, shingles array<long>"), "shingle-sets")
     a, b = F.col("x"), F.col("y")
@@ -151,16 +152,25 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
         usable.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "nodes"
     )
     keys = nodes.select("node", "signature").mapInArrow(_indexed, "key long, node long")
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = stored(keys.join(shared.where("first < last").select("key", "first"), "key"), "key-members")
-
-    # Each document against the smallest one that it shares a key with, then
-    # whatever shares a key and is still apart.
-    first = members.where("first < node").groupBy("node").agg(F.min("first").alias("a"))
-    links = stored(_confirmed(first.select("a", F.col("node").alias("b")), nodes, documents, threshold), "links")
-    links = stored(
-        links.unionByName(_confirmed(_still_apart(members, components(links)), nodes, documents, threshold)), "links"
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"))
+    # Merged, not broadcast: the shared keys grow with the documents.
+    shared = shared.where("first < last").select("key", "n").hint("merge")
+    members = stored(keys.join(shared, "key"), "key-members")
+    central = members.groupBy("node").agg(F.sum("n").alias("mates"))
+    heads = members.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("mates", "node")).alias("head"))
+    headed = stored(
+        members.join(heads, "key").where("node != head").groupBy("node", "head").agg(F.count("*").alias("keys")), "heads"
     )
+
+    # Each document against the head that it shares most keys with, then
+    # against its other heads, then whatever shares a key and is still apart.
+    best = headed.groupBy("node").agg(F.max_by("head", F.struct("keys", "head")).alias("head"))
+    links = stored(_confirmed(_pairs(best), nodes, documents, threshold), "links")
+    more = _confirmed(_apart_from_heads(headed, components(links)), nodes, documents, threshold)
+    links = stored(links.unionByName(more), "links")
+    sized = members.join(nodes.select("node", "n_shingles"), "node")
+    more = _confirmed(_still_apart(sized, components(links), threshold), nodes, documents, threshold)
+    links = stored(links.unionByName(more), "links")
     # Equal ids with different sets are one document.
     repeated = usable.join(nodes, same).groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     group = components(links.unionByName(repeated.where("a < b").select("a", "b")))
@@ -179,19 +189,30 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     )
 
 
-def _still_apart(members: DataFrame, group: DataFrame) -> DataFrame:
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+
+
+def _apart_from_heads(headed: DataFrame, group: DataFrame) -> DataFrame:
+    """Documents and heads that are in different components."""
+    of_head = group.select(F.col("node").alias("head"), F.col("component").alias("of_head"))
+    both = headed.join(group, "node", "left").join(of_head, "head", "left")
+    return _pairs(both.where(F.coalesce("component", "node") != F.coalesce("of_head", "head")))
+
+
+def _still_apart(members: DataFrame, group: DataFrame, threshold: float) -> DataFrame:
     """Pairs that share a key but no component. In each key the members of
     the most common component are compared with the others only."""
-    placed = stored(
-        members.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")),
-        "placed",
-    )
+    component = F.coalesce("component", "node").alias("component")
+    placed = stored(members.join(group, "node", "left").select("key", "node", "n_shingles", component), "placed")
     split = (
         placed.groupBy("key", "component").count()
         .groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("key", F.col("most.component").alias("common"))
     )
     others = placed.join(split, "key").where("component != common")
-    others = others.select("key", F.col("node").alias("x"), F.col("component").alias("cx"))
-    pairs = others.join(placed, "key").where("component != cx")
+    others = others.select("key", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"))
+    # Sets of too different sizes can't be similar enough.
+    small, large = F.least("n_shingles", "nx"), F.greatest("n_shingles", "nx")
+    pairs = others.join(placed, "key").where((F.col("component") != F.col("cx")) & (small * 100 >= large * round(100 * threshold)))
     return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
