@@ -20,7 +20,7 @@ from vigil.plans.definitions import read_definitions, validated_definitions
 from vigil.plans.landing import batch_row_count_verdicts
 from vigil.session import use_utc, utc, work_dir
 from vigil.sources.schemas import CHANGE_SCHEMA, LANDED_ORDERS_SCHEMA
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_table, table_path
 from vigil.streaming.cadence import rerun_on_cadence
 from vigil.streaming.follow import follow_changes
 from vigil.streaming.monitors import (
@@ -43,13 +43,19 @@ def _run(spark: SparkSession, job: str, out_dir: str | None, max_files: int | No
 
 def landed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     use_utc(spark)
-    return file_stream(spark, tables_dir, LANDED_ORDERS_SCHEMA, "landed_orders.parquet", max_files)
+    return file_stream(spark, _stream_path(tables_dir, "landed_orders"), LANDED_ORDERS_SCHEMA, max_files=max_files)
+
+
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A pattern that matches only the table itself. A stream takes a single
+    file by a pattern but not by its plain path, and a folder by either."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
 
 
 def follow_definition_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the definitions current from their change feed read as a stream."""
     use_utc(spark)
-    feed = file_stream(spark, tables_dir, CHANGE_SCHEMA, "definition_changes.parquet")
+    feed = file_stream(spark, _stream_path(tables_dir, "definition_changes"), CHANGE_SCHEMA)
     return follow_changes(feed, read_definitions(spark, tables_dir), ["check_id"], _run(spark, "follow_definition_changes", out_dir))
 
 
