@@ -23,7 +23,7 @@ def test_history_appends_rewrites_and_retention(spark, scratch):
     store.append(verdicts(spark))
     assert store.read().count() == 6
     assert {r.executed_date for r in store.read().collect()} == {date(2024, 1, 1), date(2024, 1, 20)}
-    store.rewrite(store.read().drop("executed_date").distinct())
+    store.rewrite(lambda rows: rows.distinct())
     assert store.read().count() == 3
     store.retain_from(date(2024, 1, 18))
     assert store.read().count() == 2
@@ -69,22 +69,24 @@ def test_current_state_upsert_is_order_free_and_idempotent(spark, data_dir, scra
     assert once.count() == landed.select("order_id").distinct().count()
 
 
-def test_incremental_upsert_equals_full_rebuild(spark, data_dir, scratch):
-    from pyspark.sql import functions as F
+def test_parallel_appends_store_every_row_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
 
-    from vigil.plans.landing import merge_latest, upsert_new_batches
-    from vigil.sources.tables import read_table
+    store = HistoryStore(spark, f"{scratch}/history")
+    for expected in (12, 24):  # a new history, then an existing one
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(lambda _: HistoryStore(spark, f"{scratch}/history").append(verdicts(spark)), range(4)))
+        assert store.read().count() == expected
 
-    landed = read_table(spark, f"{data_dir}/sf0.01", "landed_orders")
-    ids = sorted(r.batch_id for r in landed.select("batch_id").distinct().collect())
-    late = ids[len(ids) // 2 :]
-    state = f"{scratch}/incremental"
-    # Later batches arrive first, then everything (only the rest is new), then a rerun.
-    upsert_new_batches(landed.where(F.col("batch_id").isin(late)), state)
-    upsert_new_batches(landed, state)
-    final = upsert_new_batches(landed, state)
 
-    def rows(df):
-        return sorted(tuple(str(x) for x in r) for r in df.collect())
+def test_rewrite_keeps_rows_that_arrive_meanwhile(spark, scratch):
+    store = HistoryStore(spark, f"{scratch}/history")
+    store.append(verdicts(spark))
+    store.append(verdicts(spark))
 
-    assert rows(final) == rows(merge_latest(None, landed))
+    def late(rows):
+        store.append(verdicts(spark))
+        return rows.distinct()
+
+    store.rewrite(late)
+    assert store.read().count() == 6

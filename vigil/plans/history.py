@@ -88,7 +88,7 @@ def deduplicated_history(spark: SparkSession, tables_dir: str, out_dir: str | No
     partitioned by execution date); returns the rewritten rows."""
     store = HistoryStore(spark, out_dir or work_dir(spark, "dedupe_run_history"))
     store.append(read_history(spark, tables_dir))
-    store.rewrite(R.distinct_runs(store.read()))
+    store.rewrite(R.distinct_runs)
     return store.read().drop("executed_date")
 
 
@@ -102,3 +102,29 @@ def retained_history(
     cutoff = as_of - keep
     store.retain_from(cutoff)
     return store.read().where(F.col("executed_at") >= F.lit(cutoff))
+
+
+_SEVERITY = {"OK": 0, "KO": 1, None: 2, "ERROR": 3}
+
+
+def suite_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks that passed in the suite run before the latest and no longer do:
+    ``(check_id, result, executed_at, previous_executed_at)``. Of several rows
+    of a check in one run, the worst counts."""
+    use_utc(spark)
+    results = spark.read.schema(RESULT_SCHEMA).parquet(table_path(tables_dir, "suite_results"))
+    # Runs are the distinct times; the two latest are all that is compared.
+    times = results.select("executed_at").distinct().orderBy(F.desc("executed_at")).limit(2)
+    runs = times.agg(F.max("executed_at").alias("latest"), F.min("executed_at").alias("previous"))
+    severity = F.when(F.col("result").isNull(), _SEVERITY[None])
+    for name in ("OK", "KO", "ERROR"):
+        severity = severity.when(F.col("result") == name, _SEVERITY[name])
+    compared = results.join(F.broadcast(runs.where("previous < latest")), F.col("executed_at").isin(F.col("latest"), F.col("previous")))
+    worst = compared.groupBy("check_id", "latest", "previous").agg(
+        F.max(F.when(F.col("executed_at") == F.col("latest"), severity)).alias("now"),
+        F.max(F.when(F.col("executed_at") == F.col("previous"), severity)).alias("before"),
+    )
+    failed = F.when(F.col("now") == _SEVERITY["KO"], "KO").when(F.col("now") == _SEVERITY["ERROR"], "ERROR")
+    return worst.where((F.col("before") == _SEVERITY["OK"]) & failed.isNotNull()).select(
+        "check_id", failed.alias("result"), F.col("latest").alias("executed_at"), F.col("previous").alias("previous_executed_at")
+    )

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.evidence import is_json_object
 from vigil.functions.columns import KO, OK, minutes_between, rel_diff, utc_date
 from vigil.operators.consistency import check_consistency, compare_metrics
 from vigil.operators.freshness import FreshnessCase, check_freshness, freshness_backfill, freshness_by, freshness_cases
@@ -198,31 +199,6 @@ def _latest_landed(landed: DataFrame, columns: list[str] | None = None) -> DataF
     return landed.groupBy("order_id").agg(F.max(ordered).alias("w")).select("w.row.*")
 
 
-def upsert_new_batches(landed: DataFrame, state_dir: str) -> DataFrame:
-    """Incremental form of :func:`latest_landed_per_order` for large tables.
-
-    The store at ``state_dir`` keeps the current-state table and a log of the
-    load batches already merged. Only rows of batches not yet in the log are
-    read (a semi-join on ``batch_id``, which dynamic partition pruning turns
-    into skipped files when the landed table is partitioned by it) and merged
-    into the previous version. The merge is a
-    ``max`` per order, so batches may arrive in any order; a rerun with no new
-    batch publishes an identical version. Returns the new current state.
-    """
-    spark = landed.sparkSession
-    store = SnapshotStore(spark, f"{state_dir}/state")
-    merged = SnapshotStore(spark, f"{state_dir}/merged_batches")
-    done = merged.read()
-    batches = landed.select("batch_id").distinct()
-    new = batches if done is None else batches.join(done, "batch_id", "left_anti")
-    rows = landed.join(new, "batch_id", "left_semi")
-    # State first, then the log: after a failure in between, the next run
-    # merges those batches again, which the max-merge makes harmless.
-    store.write(merge_latest(store.read(landed.schema), rows))
-    merged.write(new if done is None else done.unionByName(new))
-    return store.read(landed.schema)
-
-
 def daily_amount_consistency(spark: SparkSession, tables_dir: str, threshold: float = 0.05, scale: int = 6) -> DataFrame:
     """Order count and amount per UTC day: source (by created_at) against the
     latest landed version of each order (by order_ts)."""
@@ -398,3 +374,31 @@ def source_to_landed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = read_table(spark, tables_dir, "source_orders").select(*cols)
     return table_changes(before, after, ["order_id"])
 
+
+def status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose latest landed status differs from the source system's, per
+    store and day of the order. Padding and case don't matter."""
+    use_utc(spark)
+    latest = _latest_landed(read_table(spark, tables_dir, "landed_orders"), ["status"])
+    source = read_table(spark, tables_dir, "source_orders").select(
+        "order_id", "store_code", utc_date(F.col("created_at")).alias("day"), F.col("status").alias("expected")
+    )
+
+    def plain(status: str) -> Column:
+        return F.upper(F.btrim(F.col(status), F.lit(" \t\r\n\f\v")))
+
+    both = source.join(latest.select("order_id", "status"), "order_id")
+    return both.groupBy("store_code", "day").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(~plain("status").eqNullSafe(plain("expected"))).alias("n_drifted"),
+    )
+
+
+def payload_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows of each load batch whose payload isn't a JSON object, which
+    points to truncated loads."""
+    landed = read_table(spark, tables_dir, "landed_orders").select("batch_id", "payload")
+    counts = landed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(~is_json_object(F.col("payload"))).alias("invalid_rows")
+    )
+    return counts.withColumn("invalid_share", F.col("invalid_rows") / F.col("total_rows"))

@@ -11,6 +11,7 @@ nothing. All paths live under a base folder that should sit on shared storage
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -93,41 +94,36 @@ class SnapshotStore:
         return path
 
 
-_HISTORY_SCHEMA = T.StructType(list(RESULT_SCHEMA.fields) + [T.StructField("executed_date", T.DateType())])
+_DATE = T.StructField("executed_date", T.DateType())
+_HISTORY_SCHEMA = T.StructType([*RESULT_SCHEMA.fields, _DATE])
+_STORED_SCHEMA = T.StructType([*RESULT_SCHEMA.fields, T.StructField("append", T.StringType()), _DATE])
+_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("added", T.StringType()),
+        T.StructField("replaced", T.ArrayType(T.StringType())),
+        T.StructField("floor_date", T.DateType()),
+    ]
+)
 
 
 class HistoryStore:
     """The append-only results history, partitioned by UTC execution date.
 
-    Appends add rows and never rewrite stored ones. Two maintenance operations
-    publish a new view of the history instead of editing files:
+    Every append writes a folder of its own and nothing else, so writers can't
+    get in each other's way. Two maintenance operations log a change of what
+    readers see instead of editing files:
 
-    * :meth:`rewrite` stores a corrected copy (for instance without verbatim
-      repeats) as a new version;
+    * :meth:`rewrite` stores a corrected copy of the appends that it found
+      (for instance without verbatim repeats) and hides those; appends that
+      arrive meanwhile stay visible;
     * :meth:`retain_from` moves the retention floor; readers skip whole date
-      partitions below it through partition pruning, so expired partitions
-      are never scanned again. Their files can be reclaimed by storage
-      lifecycle rules outside the engine.
+      partitions below it. Their files can be reclaimed by storage lifecycle
+      rules outside the engine.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        self._log = _CommitLog(spark, f"{self.base}/_log")
-
-    def _current(self):
-        row = self._log.latest()
-        if row is None:
-            path = f"{self.base}/data/v1-{uuid.uuid4().hex}"
-            self._log.commit(1, path, None)
-            row = self._log.latest()
-        return row
-
-    @staticmethod
-    def _conform(results: DataFrame) -> DataFrame:
-        cols = [F.col(n).cast(t.dataType).alias(n) for n, t in zip(RESULT_COLUMNS, RESULT_SCHEMA.fields)]
-        out = results.select(*cols)
-        return out.withColumn("executed_date", utc_date(F.col("executed_at")))
 
     @staticmethod
     def _by_date(results: DataFrame) -> DataFrame:
@@ -135,37 +131,53 @@ class HistoryStore:
         lets adaptive execution split a date holding many rows over several
         tasks and merge small ones, instead of every task writing a small
         file for every date it holds."""
-        return HistoryStore._conform(results).hint("rebalance", "executed_date")
+        cols = [F.col(n).cast(t.dataType).alias(n) for n, t in zip(RESULT_COLUMNS, RESULT_SCHEMA.fields)]
+        dated = results.select(*cols).withColumn("executed_date", utc_date(F.col("executed_at")))
+        return dated.hint("rebalance", "executed_date")
+
+    def _write(self, results: DataFrame, name: str) -> None:
+        self._by_date(results).write.partitionBy("executed_date").parquet(f"{self.base}/data/append={name}")
+
+    def _log(self, added: str | None = None, replaced: list[str] | None = None, floor: date | None = None) -> None:
+        """A change is a folder of its own as well."""
+        row = self.spark.createDataFrame([(added, replaced, floor)], _CHANGES_SCHEMA)
+        row.coalesce(1).write.parquet(f"{self.base}/changes/change={uuid.uuid4().hex}")
 
     def append(self, results: DataFrame) -> None:
         """Append verdict rows; a repeated append adds the rows again."""
-        row = self._current()
-        self._by_date(results).write.mode("append").partitionBy("executed_date").parquet(row.data_path)
+        self._write(results, uuid.uuid4().hex)
+
+    def _visible(self) -> DataFrame | None:
+        df = _read_or_none(self.spark, f"{self.base}/data", _STORED_SCHEMA)
+        changes = _read_or_none(self.spark, f"{self.base}/changes", _CHANGES_SCHEMA)
+        if df is None:
+            return None
+        rows = [] if changes is None else changes.collect()
+        added = [r.added for r in rows if r.added]
+        replaced = [name for r in rows for name in r.replaced or ()]
+        shown = ~F.col("append").startswith("rewrite-") | F.col("append").isin(added)
+        df = df.where(shown & ~F.col("append").isin(replaced))
+        floor = max((r.floor_date for r in rows if r.floor_date), default=None)
+        return df if floor is None else df.where(F.col("executed_date") >= F.lit(floor))
 
     def read(self) -> DataFrame:
         """The visible history: six result columns plus ``executed_date``."""
-        row = self._current()
-        df = _read_or_none(self.spark, row.data_path, _HISTORY_SCHEMA)
-        if df is None:
-            return self.spark.createDataFrame([], _HISTORY_SCHEMA)
-        if row.floor_date is not None:
-            df = df.where(F.col("executed_date") >= F.lit(row.floor_date))
-        return df
+        df = self._visible()
+        return self.spark.createDataFrame([], _HISTORY_SCHEMA) if df is None else df.drop("append")
 
-    def rewrite(self, results: DataFrame) -> None:
-        """Publish ``results`` as the new content of the history."""
-        row = self._current()
-        path = f"{self.base}/data/v{row.version + 1}-{uuid.uuid4().hex}"
-        self._by_date(results).write.mode("errorifexists").partitionBy("executed_date").parquet(path)
-        self._log.commit(row.version + 1, path, row.floor_date)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the appends that are visible now by ``change`` of their rows."""
+        df = self._visible()
+        if df is None:
+            return
+        found = [r.append for r in df.select("append").distinct().collect()]
+        name = f"rewrite-{uuid.uuid4().hex}"
+        self._write(change(df.where(F.col("append").isin(found)).drop("append", "executed_date")), name)
+        self._log(added=name, replaced=found)
 
     def retain_from(self, cutoff: datetime | date) -> None:
-        """Drop every date partition strictly before ``cutoff``'s UTC date."""
-        floor = cutoff.date() if isinstance(cutoff, datetime) else cutoff
-        row = self._current()
-        if row.floor_date is not None and row.floor_date >= floor:
-            return
-        self._log.commit(row.version + 1, row.data_path, floor)
+        """Hide every date partition strictly before ``cutoff``'s UTC date."""
+        self._log(floor=cutoff.date() if isinstance(cutoff, datetime) else cutoff)
 
 
 _COMMIT_SCHEMA = T.StructType(
