@@ -101,3 +101,19 @@ def test_schedule_parsing(spark):
     df = spark.createDataFrame([(s,) for s in ["15 MINUTE", " 2 hour ", "1 DAY", "0 MINUTE", "USING CRON 0 6 * * * UTC", None, "5 MINUTES"]], "s string")
     got = [r[0] for r in df.select(R.schedule_minutes(F.col("s"))).collect()]
     assert got == [15, 120, 1440, None, None, None, None]
+
+
+def test_segments_are_even_with_one_very_old_run(spark):
+    old = spark.range(1).selectExpr("'A' AS check_id", "timestamp'2014-01-01 00:00:00' AS executed_at")
+    recent = spark.range(5000).selectExpr("'A' AS check_id", "timestampadd(SECOND, id, timestamp'2024-01-01 00:00:00') AS executed_at")
+    seg = segmented(old.union(recent), ["check_id"], "executed_at", 1, rows_per_segment=500)
+    assert seg.where(~F.col(CARRIED)).groupBy(SEGMENT).count().agg(F.max("count")).first()[0] <= 1000
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    from vigil.functions.evidence import is_json_object
+
+    good = ['{}', ' {"a": [1, {"b": null}]} ', '{"a": 1, "a": 2}']
+    bad = ['', 'null', '[1]', '{"a": 5', '{"a": 5} junk', '{} {}', '{},"c":{}', "{'a': 1}", '{a: 1}', '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}', None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)

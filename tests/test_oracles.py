@@ -45,6 +45,9 @@ JOBS = {
     "dedupe_run_history": history.deduplicated_history,
     "retention_prune_history": history.retained_history,
     "append_results": history.append_twice,
+    "suite_regressions": history.suite_regressions,
+    "status_drift": landing.status_drift,
+    "landed_payload_validity": landing.payload_validity,
     "orphan_runs": history.orphan_runs,
     "silent_checks": history.silent_checks,
     "overdue_checks": history.overdue_checks,

@@ -142,3 +142,16 @@ def test_monitor_stream_dispatches_on_definition(spark, data_dir, scratch):
     assert tuple(got) == tuple(check_uniqueness(landed, "order_id, batch_id").first())
     with pytest.raises(ValueError):
         monitor_stream(stream, {"check_type": "CONSISTENCY"}, StreamRun(f"{scratch}/c/cp", f"{scratch}/c/out"), CLOCK)
+
+
+def test_jobs_read_tables_stored_as_folders(spark, data_dir, scratch):
+    from vigil.plans import streams
+
+    tables, folder = f"{data_dir}/sf0.01", f"{scratch}/tables"
+    for name, order in (("landed_orders", "loaded_at"), ("definition_changes", "seq")):
+        read_table(spark, tables, name).repartitionByRange(3, order).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("load_batches", "check_definitions"):
+        read_table(spark, tables, name).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.landed_freshness_stream, streams.landed_batch_reconciliation, streams.follow_definition_changes):
+        single, parts = (sorted(map(str, job(spark, d).collect())) for d in (tables, folder))
+        assert single == parts and single

@@ -62,3 +62,17 @@ def test_selected_and_unknown_ids(spark):
     out = evaluate_definitions(spark, defs, utc(2024, 2, 1), mapping_resolver({"s.t": t}), check_ids=["U", "nope"])
     got = sorted((r.check_id, r.result) for r in out.collect())
     assert got == [("U", "OK"), ("nope", "ERROR")]
+
+
+def test_an_overflowing_metric_leaves_other_verdicts(spark):
+    defs = spark.createDataFrame(
+        [
+            ("big", "big", "CONSISTENCY", "s", "t", "daily", "SELECT 9e31 AS m", "SELECT -9e31 AS m"),
+            ("same", "same", "CONSISTENCY", "s", "t", "daily", "SELECT 1 AS m", "SELECT 1 AS m"),
+        ],
+        "check_id string, check_name string, check_type string, target_schema string, target_table string, schedule string, "
+        "consistency_source_query string, consistency_target_query string",
+    )
+    rows = {r.check_id: r for r in evaluate_definitions(spark, defs, utc(2024, 2, 1)).collect()}
+    assert rows["same"].result == "OK", rows["same"].details
+    assert rows["big"].result in ("KO", "ERROR")

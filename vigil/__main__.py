@@ -5,7 +5,8 @@
 
 ``<job>`` is ``module.function`` under ``vigil.plans`` (for example
 ``checks.run_check_suite`` or ``landing.landed_order_uniqueness``). The
-result is written as Parquet to ``<output_dir>``, a new folder.
+result is written as Parquet to ``<output_dir>``, a new folder. Jobs that judge
+data by a clock use the current time unless ``--as-of`` gives another.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import argparse
 import importlib
 import inspect
 import sys
+from datetime import datetime
+
+from vigil.session import UTC, now_utc
 
 MODULES = ("approx", "checks", "definitions", "history", "landing", "shared", "streams")
 # Helpers with a job's signature that read or expose tables rather than compute a result.
@@ -47,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables_dir")
     run.add_argument("output_dir")
+    run.add_argument("--as-of", help="clock of the job, ISO 8601, UTC if it names no zone (default: now)")
+    run.add_argument("--history", help="results history that the job appends to")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -61,7 +67,18 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"vigil {args.job}").getOrCreate()
-    available[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
+    job = available[args.job]
+    known, options = inspect.signature(job).parameters, {}
+    if "as_of" in known:
+        clock = datetime.fromisoformat(args.as_of) if args.as_of else now_utc()
+        options["as_of"] = clock if clock.tzinfo else clock.replace(tzinfo=UTC)
+    elif args.as_of:
+        parser.error(f"{args.job} has no clock")
+    if args.history and "history_path" not in known:
+        parser.error(f"{args.job} writes no history")
+    if args.history:
+        options["history_path"] = args.history
+    job(spark, args.tables_dir, **options).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 

@@ -17,7 +17,27 @@ LEGACY_KEYS = {"num_duplicados": "duplicate_keys", "claves": "key_columns"}
 def details_map(details: Column) -> Column:
     """The top-level entries of a JSON object as ``map<string,string>``;
     nested values keep their JSON text. NULL when not a valid JSON object."""
-    return F.from_json(details, "map<string,string>")
+    return F.when(is_json_object(details), F.from_json(details, "map<string,string>"))
+
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowUnquotedControlChars": "false",
+    "allowComments": "false",
+}
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object (RFC 8259); false for NULL.
+
+    The parser stops at the end of the first value. As a member of another
+    object, with a member after it, the text has to end where its value does.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "map<string,string>", _STRICT)
+    whole = (F.size(wrapped) == 2) & F.get(F.map_values(wrapped), F.lit(1)).eqNullSafe("1")
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
 
 
 def field(m: Column, name: str) -> Column:

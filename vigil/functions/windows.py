@@ -2,13 +2,12 @@
 
 A window partitioned by a key sends all rows of that key to one task, so one
 check with a third of all runs would make one task do a third of the work.
-:func:`segmented` splits each key's rows into segments of about
-``rows_per_segment`` rows (equal spans of the ordering column, sized from a
-per-key count) and hands each segment the last ``k`` rows of the segments
-before it. A window partitioned by (key, segment) whose frame reaches at most
-``k`` rows back then gives exactly the result of the per-key window, with a
-hot key's work spread over many tasks. A key with few rows stays a single
-segment and receives nothing, so sparse keys cost no extra rows.
+:func:`segmented` sorts all rows by key and ordering column into ranges of about
+``rows_per_segment`` rows, whatever the values are, and hands each segment the
+last ``k`` rows of the segments before it. A window partitioned by (key,
+segment) whose frame reaches at most ``k`` rows back then gives exactly the
+result of the per-key window, with a hot key's work spread over many tasks. A
+key that lies in one range stays a single segment and receives nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigil.session import reliable_checkpoint
 
@@ -35,23 +33,10 @@ def segmented(df: DataFrame, key: Sequence[str], order: str, k: int, rows_per_se
     rows with ``__carried`` false. ``order`` must be unique within a key.
     """
     key = list(key)
-    # The input feeds the per-key sizes, the rows and the segment tails.
-    df = reliable_checkpoint(df)
-    if isinstance(df.schema[order].dataType, (T.TimestampType, T.TimestampNTZType)):
-        pos = F.unix_micros(F.col(order).cast("timestamp"))
-    else:
-        pos = F.col(order).cast("long")
-    # Per key: row count and range of the ordering column, which fix the
-    # width of its segments (one row per key, joined back).
-    sizes = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("__rows"), F.min(pos).alias("__lo"), F.max(pos).alias("__hi")
-    )
-    n_seg = F.ceil(F.col("__rows") / F.lit(rows_per_segment))
-    width = F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / n_seg))
-    sizes = sizes.select(*key, "__lo", width.cast("long").alias("__width"))
-    located = df.join(sizes, [df[c].eqNullSafe(sizes[c]) for c in key]).select(df["*"], "__lo", "__width")
-    segment = F.floor((pos - F.col("__lo")) / F.col("__width")).cast("long")
-    rows = located.withColumn(SEGMENT, segment).drop("__lo", "__width").withColumn(CARRIED, F.lit(False))
+    segments = max(1, -(-df.count() // rows_per_segment))
+    ranged = df.repartitionByRange(segments, *key, order).withColumn(SEGMENT, F.spark_partition_id().cast("long"))
+    # The ranges feed the rows and the segment tails.
+    rows = reliable_checkpoint(ranged).withColumn(CARRIED, F.lit(False))
     cols = [c for c in rows.columns if c not in key and c not in (SEGMENT, CARRIED)]
 
     # The last k rows of every segment, with the segment's position among the

@@ -29,7 +29,7 @@ def approx_distinct_keys(df: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), HLL_LG_K)).cast("double").alias("distinct_keys_est"),
     )
-    return agg.withColumn("repeat_share_est", 1 - F.col("distinct_keys_est") / F.col("total_rows"))
+    return agg.withColumn("repeat_share_est", 1 - F.try_divide("distinct_keys_est", "total_rows"))
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +72,9 @@ def freshness_cases(
         mask = passes(case.where)
         aggs.append(F.max(F.when(mask, as_timestamp(case.column))).alias(f"m{i}"))
         aggs.append(F.count_if(mask).alias(f"n{i}"))
+    if cases and not any(text_is_blank(case.where) for case in cases):
+        # No case needs the other rows, so the scan can skip them.
+        df = df.where(reduce(or_, (passes(case.where) for case in cases)))
     wide = df.agg(*aggs)
     per_case = F.array(
         *[

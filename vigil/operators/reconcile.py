@@ -25,8 +25,11 @@ def _encoded(df: DataFrame, cols: Sequence[str], prefix: str) -> list:
     reuses the distinct's shuffle."""
     out = []
     for c in cols:
-        zero = F.lit(_ZERO.get(df.schema[c].dataType.typeName(), None))
-        value = F.col(c) if zero is None else F.coalesce(F.col(c), zero.cast(df.schema[c].dataType))
+        kind = df.schema[c].dataType
+        if kind.typeName() in _ZERO:
+            value = F.coalesce(F.col(c), F.lit(_ZERO[kind.typeName()]).cast(kind))
+        else:  # nested values keep their NULL, which the join then compares
+            value = F.col(c)
         out += [value.alias(f"{prefix}v_{c}"), F.col(c).isNull().alias(f"{prefix}n_{c}")]
     return out
 
@@ -47,7 +50,9 @@ def _one_sided(source: DataFrame, target: DataFrame, keys: Sequence[str], by: Se
     cond = None
     for c in cols:
         for kind in ("v", "n"):
-            eq = s[f"s{kind}_{c}"] == t[f"t{kind}_{c}"]
+            left, right = s[f"s{kind}_{c}"], t[f"t{kind}_{c}"]
+            nested = kind == "v" and source.schema[c].dataType.typeName() not in _ZERO
+            eq = left.eqNullSafe(right) if nested else left == right
             cond = eq if cond is None else cond & eq
     j = s.join(t, cond, "full_outer")
     side = F.when(F.col("__t").isNull(), F.lit(SOURCE_ONLY)).when(F.col("__s").isNull(), F.lit(TARGET_ONLY))

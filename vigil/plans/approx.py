@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.columns import key_struct, passes
 from vigil.operators.approx import approx_distinct_keys, approx_key_tuples, delay_quantiles, heavy_hitters
 from vigil.operators.definitions import is_active
 from vigil.plans.definitions import validated_definitions
@@ -45,6 +47,15 @@ _SCREEN = T.StructType(
 )
 
 
+def _resolves(rows: DataFrame, keys: str, where: str | None) -> bool:
+    """Whether the key and filter expressions fit the table."""
+    try:
+        rows.select(key_struct(keys), passes(where)).schema
+    except (AnalysisException, ParseException):
+        return False
+    return True
+
+
 def uniqueness_screen(spark: SparkSession, tables_dir: str, unique_share: float = 0.99) -> DataFrame:
     """Approximate distinct count of every valid, active uniqueness key on a
     landing table, one scan per table, before running the exact checks.
@@ -63,17 +74,20 @@ def uniqueness_screen(spark: SparkSession, tables_dir: str, unique_share: float
     # Definitions sharing a key list and filter share one sketch.
     parts, owners = [], []
     for table, cases in per_table.items():
-        distinct = sorted({(keys, where) for _, keys, where in cases}, key=repr)
+        rows = read_table(spark, tables_dir, table)
+        distinct = [kw for kw in sorted({c[1:] for c in cases}, key=repr) if _resolves(rows, *kw)]
         index = {kw: f"{table}:{i}" for i, kw in enumerate(distinct)}
-        owners.extend((cid, index[(keys, where)]) for cid, keys, where in cases)
-        parts.append(approx_key_tuples(read_table(spark, tables_dir, table), [(index[kw], *kw) for kw in distinct]))
+        # A check whose columns don't exist is listed without estimates.
+        owners.extend((cid, index.get((keys, where))) for cid, keys, where in cases)
+        if distinct:
+            parts.append(approx_key_tuples(rows, [(index[kw], *kw) for kw in distinct]))
     if not parts:
         return spark.createDataFrame([], _SCREEN)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     owner = spark.createDataFrame(owners, "check_id string, case_id string")
-    out = owner.join(out, "case_id")
+    out = owner.join(out, "case_id", "left")
     return out.select(
         "check_id",
         "total_rows",

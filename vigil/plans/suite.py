@@ -5,8 +5,8 @@ Definitions are metadata and are read on the driver; monitored rows never
 are. Checks are grouped so that Spark does the least work:
 
 * all freshness checks of one table run as one conditional aggregate (one
-  scan), and all uniqueness checks of one table as one grouping-sets
-  aggregate (one scan, one shuffle);
+  scan), and its uniqueness checks as one aggregate for each key list and
+  filter;
 * every distinct consistency query runs once, however many definitions use
   it, and all metric comparisons run as one job.
 
@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,7 @@ class _Def:
 
 
 def _message(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-    return text[:1000]
+    return str(exc).strip() or type(exc).__name__
 
 
 def _error(d: _Def, message: str) -> tuple:
@@ -196,9 +196,22 @@ def _run_consistency(spark: SparkSession, defs: list[_Def], scale: int, parallel
             runnable.append((d.idx, s, t, effective_threshold(d.row.threshold_diff)))
     if not runnable:
         return out
-    if not metrics:
-        return out + [(idx, OK, "{}") for idx, *_ in runnable]
+    owners = {d.idx: [d] for d in defs}
+    cases = [_Comparison(*case) for case in runnable]
+    return out + _with_fallback(cases, lambda cs: _compare(spark, metrics, cs, scale), owners)
+
+
+class _Comparison(NamedTuple):
+    case_id: int
+    source: int
+    target: int
+    threshold: float
 
+
+def _compare(spark: SparkSession, metrics: list[tuple], runnable: list[_Comparison], scale: int) -> list[tuple]:
+    """Verdicts of definitions whose queries gave ``(query, metric, value)``."""
+    if not metrics:
+        return [(idx, OK, "{}") for idx, *_ in runnable]
     dec = T.DecimalType(38, scale)
     m_schema = T.StructType([T.StructField("qid", T.IntegerType()), T.StructField("metric", T.StringType()), T.StructField("value", dec)])
     m = spark.createDataFrame([(q, n, Decimal(v)) for q, n, v in metrics], m_schema)
@@ -216,9 +229,7 @@ def _run_consistency(spark: SparkSession, defs: list[_Def], scale: int, parallel
         r.idx: (r.idx, KO if r.failed else OK, r.details)
         for r in verdicts.select("idx", "failed", F.to_json("metrics").alias("details")).collect()
     }
-    for idx, *_ in runnable:
-        out.append(found.get(idx, (idx, OK, "{}")))
-    return out
+    return [found.get(idx, (idx, OK, "{}")) for idx, *_ in runnable]
 
 
 def evaluate_definitions(

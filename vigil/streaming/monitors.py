@@ -19,15 +19,12 @@ staleness: schedule the batch freshness check against the current clock too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.columns import KO, OK, as_timestamp, freshness_verdict, key_struct, passes, sla_floor
 from vigil.functions.evidence import evidence_json
@@ -223,77 +220,53 @@ def monitor_history(run: StreamRun, spark: SparkSession) -> DataFrame:
     return BatchSink(spark, f"{run.output}/history").read(RESULT_SCHEMA)
 
 
-_ALERT_STATE = T.StructType(
-    [T.StructField("n", T.LongType()), T.StructField("first", T.LongType()), T.StructField("second", T.LongType())]
-)
-_ALERT_UPDATE = T.StructType(
-    [
-        T.StructField("n", T.LongType()),
-        T.StructField("second", T.LongType()),
-        T.StructField("alert", T.BooleanType()),
-    ]
-)
-
-
-def _two_smallest(key_name: str):
-    """Per-key state update: row count and the two smallest times."""
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, first, second = state.get if state.exists else (0, None, None)
-        seen = [v for v in (first, second) if v is not None]
-        added = 0
-        for b in batches:
-            added += len(b)
-            seen.extend(b["__t"].nsmallest(2).tolist())
-        seen = sorted(int(v) for v in seen)[:2]
-        first = seen[0] if seen else None
-        second = seen[1] if len(seen) > 1 else None
-        alert = n < 2 <= n + added
-        n += added
-        state.update((n, first, second))
-        out = pd.DataFrame({key_name: [key[0]], "n": [n], "second": [second], "alert": [alert]})
-        yield out.astype({"second": "Int64"})
-
-    return update
-
-
 def duplicate_alerts(stream: DataFrame, key: str, ts: str, run: StreamRun) -> DataFrame:
     """Alert once per key when its second row arrives.
 
-    Per key the state holds its row count and its two smallest ``ts`` values
-    (equal values counted separately), so the state is bounded per key. Each
-    micro-batch stores the updated keys; the result is the latest update of
-    every key with at least two rows: ``(key, second_<ts>, n)``. Alerts (the
-    update in which a key first reached two rows) are at ``<output>/updates``
-    with ``alert`` true, exactly once per key.
+    Each micro-batch stores, for every key in it, the number of rows and the
+    two smallest ``ts`` values (equal values counted separately). The result
+    merges them by key: ``(key, second_<ts>, n)`` for keys with at least two
+    rows. :func:`alerts` tells which micro-batch raised each.
     """
     spark = stream.sparkSession
     updates = BatchSink(spark, f"{run.output}/updates")
-    keyed = stream.select(F.col(key), F.unix_micros(F.col(ts)).alias("__t"))
-    out_schema = T.StructType([keyed.schema[key]] + list(_ALERT_UPDATE.fields))
-    changed = keyed.groupBy(key).applyInPandasWithState(
-        _two_smallest(key), out_schema, _ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    keyed = stream.select(key, F.unix_micros(F.col(ts)).alias("t"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        updates.write(batch, batch_id)
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        updates.write(_first_two(batch, key).join(counts, F.col("k").eqNullSafe(F.col(key))).drop("k"), batch_id)
 
-    _start(changed.writeStream.outputMode("update").foreachBatch(each), run)
-    return current_duplicates(updates, out_schema, key, ts)
+    _start(keyed.writeStream.outputMode("append").foreachBatch(each), run)
+    return current_duplicates(updates, keyed.schema[key], ts)
 
 
-def current_duplicates(updates: BatchSink, schema: T.StructType, key: str, ts: str) -> DataFrame:
-    rows = updates.read(schema)
-    newest = rows.groupBy(key).agg(F.max(F.struct(MICRO_BATCH, "n", "second")).alias("w"))
-    return newest.where(F.col("w.n") >= 2).select(
-        key, F.timestamp_micros(F.col("w.second")).alias(f"second_{ts}"), F.col("w.n").alias("n")
-    )
+def _first_two(rows: DataFrame, key: str) -> DataFrame:
+    """``(k, times)``: the two smallest ``t`` of each key."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("t").asc_nulls_last()))
+    few = rows.select(key, "t", rank.alias("r")).where("r <= 2")
+    return few.groupBy(F.col(key).alias("k")).agg(F.array_sort(F.collect_list("t")).alias("times"))
+
+
+def _updates_schema(key_field: T.StructField) -> T.StructType:
+    times = T.StructField("times", T.ArrayType(T.LongType()))
+    return T.StructType([times, T.StructField(key_field.name, key_field.dataType), T.StructField("n", T.LongType())])
+
+
+def current_duplicates(updates: BatchSink, key_field: T.StructField, ts: str) -> DataFrame:
+    key, rows = key_field.name, updates.read(_updates_schema(key_field))
+    totals = rows.groupBy(key).agg(F.sum("n").alias("n")).where("n >= 2")
+    times = _first_two(rows.select(key, F.explode("times").alias("t")), key)
+    second = F.timestamp_micros(F.get("times", F.lit(1))).alias(f"second_{ts}")
+    return totals.join(times, F.col("k").eqNullSafe(F.col(key)), "left").select(key, second, "n")
 
 
 def alerts(run: StreamRun, spark: SparkSession, key_field: T.StructField) -> DataFrame:
-    """The alerts raised so far: one row per key, with the batch that raised it."""
-    schema = T.StructType([key_field] + list(_ALERT_UPDATE.fields))
-    return BatchSink(spark, f"{run.output}/updates").read(schema).where(F.col("alert"))
+    """The alerts raised so far: ``(key, micro_batch)``, one row per key, with
+    the batch in which it reached two rows."""
+    key, rows = key_field.name, BatchSink(spark, f"{run.output}/updates").read(_updates_schema(key_field))
+    so_far = F.sum("n").over(Window.partitionBy(key).orderBy(MICRO_BATCH))
+    reached = rows.withColumn("so_far", so_far).where("so_far >= 2")
+    return reached.groupBy(key).agg(F.min(MICRO_BATCH).alias(MICRO_BATCH))
 
 
 def running_counts(stream: DataFrame, key: str, run: StreamRun) -> DataFrame:
