@@ -188,6 +188,13 @@ def test_next_text_and_likeness(spark, odd):
     assert [tuple(r) for r in got] == [(1.0, True), (1.0, True), (0.0, False)]
 
 
+def test_long_runs_of_common_words_have_signatures(spark):
+    run = spark.range(1).select(F.concat(F.repeat(F.lit("the of "), 200_000), F.lit("big black cat")).alias("t"))
+    same = spark.range(1).select(F.lit("the big black cat").alias("t"))
+    a, b = (df.select(spot_signatures(F.col("t"))).first()[0] for df in (run, same))
+    assert a == b and len(a) == 1
+
+
 def test_toxic_texts_score_higher(spark, odd):
     rnd = random.Random(5)
     rows = []

@@ -33,7 +33,9 @@ def spot_signatures(text: Column) -> Column:
     texts have an empty set.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    spots = F.regexp_replace(F.concat(F.lit(" "), words), rf"(?: (?:{'|'.join(ANCHORS)})(?= |$))+ ?", " \u0001")
+    # One anchor at a time: a repeated group would recurse for every word of a long run.
+    anchors = F.regexp_replace(F.concat(F.lit(" "), words), rf" (?:{'|'.join(ANCHORS)})(?= |$)", "\u0001")
+    spots = F.regexp_replace(anchors, r"\x01+ ?", " \u0001")
     chain = " ".join([r"\x01?[^ \x01]+"] * (CHAIN - 1))
     chains = F.regexp_extract_all(spots, F.lit(rf"\x01(?=([^ \x01]+ {chain}))"), F.lit(1))
     hashes = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c))))
