@@ -17,7 +17,7 @@ STRIDE = 24
 _SHAPES = {
     "embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
     "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "last": (CLASSES, CLASSES),
-}
+}
 _PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 #: Scores are cut here, so that their exponentials stay finite.
 _HIGHEST = np.float32(60)

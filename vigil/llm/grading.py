@@ -32,7 +32,7 @@ SHAPE_WEIGHT = 4.0
 _KIND = np.array(
     [0 if s else 2 if 65 <= b < 91 else 3 if 48 <= b < 58 else 4 if chr(b) in ".,;:?'\"()-" else 5 if k else 1
      for b, (s, k) in enumerate(zip(arrays.IS_SPACE, arrays.IS_BREAK))]
-)
+)
 
 
 def features(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +82,7 @@ def _graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("doc_id"), part.column("grade"), pa.array([p.tobytes() for p in places], pa.binary()),
                  pa.array([v.tobytes() for v in np.split(value, cut)], pa.binary())],
                 ["doc_id", "grade", "places", "shares"],
-            )
+            )
 
 
 def _fitted(grades: int):
