@@ -51,9 +51,10 @@ def empty(spark):
     return spark.createDataFrame([], COLUMNS)
 
 
-def test_near_duplicates_equal_brute_force(odd, empty):
+def check_groups(documents):
+    """Compare near-duplicate groups with those of all pairs."""
     sets, parent = {}, {}
-    for r in odd.where("doc_id IS NOT NULL").collect():
+    for r in documents.where("doc_id IS NOT NULL").collect():
         words = (r.text or "").encode().lower().split()
         sets[r.doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
         parent[r.doc_id] = r.doc_id
@@ -67,17 +68,30 @@ def test_near_duplicates_equal_brute_force(odd, empty):
         for b in sets:
             if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
                 parent[max(root(a), root(b))] = min(root(a), root(b))
-    rows = near_duplicates(odd).collect()
-    assert len(rows) == odd.count()
+    rows = near_duplicates(documents).collect()
+    assert len(rows) == documents.count()
     for r in rows:
         if r.doc_id is None:
             assert r.component_id is None and r.kept
         else:
             want = root(r.doc_id)
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want, want == r.doc_id)
+
+
+def test_near_duplicates_equal_brute_force(odd, empty):
+    check_groups(odd)
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_around_a_common_passage(spark):
+    """Texts that are alike enough to share index keys, but mostly not to be linked."""
+    rnd = random.Random(5)
+    passage = [f"p{i}" for i in range(70)]
+    rows = [(i, " ".join(passage + [f"w{rnd.randrange(9000)}" for _ in range(rnd.randrange(8, 40))])) for i in range(150)]
+    rows += [(200 + i, text + " and more") for i, text in rows[::9]]
+    check_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_repeated_lines_stay_in_the_first_document_only(odd, empty):
     dropped = {r.doc_id: r.dropped for r in repeated_lines(odd).collect()}
     first = {}

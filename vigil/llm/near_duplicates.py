@@ -12,8 +12,11 @@ every pair within that distance shares an index key. At a similarity of 0.75,
 Pairs found are confirmed on the full shingle sets. Documents with equal sets
 are one node from the start. Groups that share a key are not expanded into all
 pairs: members are first compared with the most central of them, the one that
-shares most keys with others, and only what that leaves apart is compared
-further.
+shares most keys with others. Of what that leaves apart, most are texts around a
+common passage: alike enough to share keys, but not to be linked. Those are
+compared only if they also share one of their rarest shingles, early enough that
+the shingles from there on can reach the threshold (prefix filtering, which
+loses no pair).
 """
 
 from __future__ import annotations
@@ -106,6 +109,12 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((a != b).sum(1) <= MAX_DISTANCE))
 
 
+def _shingles(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The full shingle sets of ``nodes``."""
+    texts = documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
+    return texts.mapInArrow(_full_sets, "node long, shingles array<long>")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     signature = nodes.select("node", "signature")
@@ -116,8 +125,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, thresho
     )
     pairs = stored(pairs, "near-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    sets = stored(texts.mapInArrow(_full_sets, "node long, shingles array<long>"), "shingle-sets")
+    sets = stored(_shingles(documents, wanted), "shingle-sets")
     a, b = F.col("x"), F.col("y")
     shared = F.size(F.array_intersect(a, b))
     joined = (
@@ -168,8 +176,9 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     links = stored(_confirmed(_pairs(best), nodes, documents, threshold), "links")
     more = _confirmed(_apart_from_heads(headed, components(links)), nodes, documents, threshold)
     links = stored(links.unionByName(more), "links")
-    sized = members.join(nodes.select("node", "n_shingles"), "node")
-    more = _confirmed(_still_apart(sized, components(links), threshold), nodes, documents, threshold)
+    group = stored(components(links), "groups")
+    rare = _rare_shingles(_shingles(documents, _in_split_keys(members, group)), threshold)
+    more = _confirmed(_still_apart(rare, group, threshold), nodes, documents, threshold)
     links = stored(links.unionByName(more), "links")
     # Equal ids with different sets are one document.
     repeated = usable.join(nodes, same).groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
@@ -200,19 +209,49 @@ def _apart_from_heads(headed: DataFrame, group: DataFrame) -> DataFrame:
     return _pairs(both.where(F.coalesce("component", "node") != F.coalesce("of_head", "head")))
 
 
+def _in_split_keys(members: DataFrame, group: DataFrame) -> DataFrame:
+    """Documents that share a key with another component."""
+    placed = members.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(split.where("low < high"), "key").select("node").distinct()
+
+
+def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles (``key``) of each set, with the set's size and the
+    number of its shingles that are not rarer (``rest``).
+
+    Two similar sets, both sorted from rare to common, have their first shared
+    shingle where ``rest`` is still at least ``threshold`` of the size. Shingles
+    of one set only come first and are counted, not returned.
+    """
+    sets = stored(sets, "shingle-sets")
+    each = sets.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").hint("merge")
+    sorted_sets = (
+        each.join(shared, "key").groupBy("node", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "key")), asc=False).alias("found"))
+    )
+    ranked = sorted_sets.select("node", "n_shingles", F.posexplode("found").alias("place", "at"))
+    rest = F.col("place") + 1
+    return ranked.where(rest * 100 >= F.col("n_shingles") * round(100 * threshold)).select(
+        F.col("at.key").alias("key"), "node", "n_shingles", rest.alias("rest")
+    )
+
+
 def _still_apart(members: DataFrame, group: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a key but no component. In each key the members of
-    the most common component are compared with the others only."""
+    """Pairs that share a rare shingle but no component. For each shingle the
+    members of the most common component are compared with the others only."""
     component = F.coalesce("component", "node").alias("component")
-    placed = stored(members.join(group, "node", "left").select("key", "node", "n_shingles", component), "placed")
+    placed = stored(members.join(group, "node", "left").select(*members.columns, component), "placed")
     split = (
         placed.groupBy("key", "component").count()
         .groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("key", F.col("most.component").alias("common"))
     )
-    others = placed.join(split, "key").where("component != common")
-    others = others.select("key", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"))
-    # Sets of too different sizes can't be similar enough.
-    small, large = F.least("n_shingles", "nx"), F.greatest("n_shingles", "nx")
-    pairs = others.join(placed, "key").where((F.col("component") != F.col("cx")) & (small * 100 >= large * round(100 * threshold)))
+    others = placed.join(split, "key").where("component != common").select(
+        "key", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"), F.col("rest").alias("rx")
+    )
+    most = F.least("rest", "rx")  # shared shingles, if this is the first one
+    near = most * 100 >= (F.col("n_shingles") + F.col("nx") - most) * round(100 * threshold)
+    pairs = others.join(placed, "key").where((F.col("component") != F.col("cx")) & near)
     return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
