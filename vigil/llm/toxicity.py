@@ -9,6 +9,7 @@ weights that goes to every task.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -78,9 +79,12 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fitted(passes: int):
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        # Places stay in the buffers that they came in; copies would double the memory.
+        examples = [
+            (doc_id.as_py(), label.as_py(), places.as_buffer()) for batch in batches for doc_id, label, places in zip(*batch.columns)
+        ]
         # An order that depends on the rows alone, so that reruns agree.
-        examples.sort(key=lambda row: (arrays.mix(np.array([row[0]]).astype(np.uint64))[0], row[1:]))
+        examples.sort(key=lambda row: (arrays.mix(np.array([row[0]]).astype(np.uint64))[0], row[1], zlib.crc32(row[2])))
         model = Ftrl()
         for _ in range(passes):
             for _, label, places in examples:
