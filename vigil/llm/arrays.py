@@ -172,10 +172,14 @@ def shingle_sets(found: Words, size: int) -> Iterator[np.ndarray]:
 
 
 class HashIndex:
-    """Row numbers by 64-bit hash (not 0), in an open-addressing table."""
+    """Row numbers by 64-bit hash (not 0), in an open-addressing table that
+    grows with what it holds."""
 
-    def __init__(self, capacity: int) -> None:
-        slots = 1 << max(4, (2 * capacity).bit_length())
+    def __init__(self) -> None:
+        self.n = 0
+        self._empty(1 << 12)
+
+    def _empty(self, slots: int) -> None:
         self.keys, self.rows, self.mask = np.zeros(slots, _U), np.zeros(slots, np.int32), slots - 1
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -192,6 +196,11 @@ class HashIndex:
 
     def add(self, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Add distinct hashes that the table does not hold."""
+        self.n += len(hashes)
+        if 2 * self.n > len(self.keys):
+            held = self.keys != 0
+            hashes, rows = np.append(self.keys[held], hashes), np.append(self.rows[held], rows)
+            self._empty(1 << (2 * self.n).bit_length())
         slot = (hashes & _U(self.mask)).astype(np.int64)
         while len(hashes):
             free = self.keys[slot] == 0

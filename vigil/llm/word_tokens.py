@@ -42,7 +42,7 @@ class WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.index = arrays.HashIndex(MAX_WORDS)
+        self.index = arrays.HashIndex()
         self.begin = np.zeros(MAX_WORDS + 1, np.int32)
         self.ids = np.zeros(1 << 16, np.uint16)
         self.n = 0
