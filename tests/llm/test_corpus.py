@@ -250,6 +250,20 @@ def test_windows_score_each_token_once():
     assert (seen == 1).all()
 
 
+def test_training_windows_cover_whole_texts():
+    from vigil.llm.language_model import _training_windows
+    from vigil.llm.word_tokens import word_tokens
+
+    texts = [" ".join(f"w{i}" for i in range(900)), None, "one two", "x " * 70]
+    encoder, want = word_tokens(jobs.tokenizer_file()), []
+    for text in texts:
+        want += [*encoder.encode(arrays.texts_of(pa.array([text], pa.string())))[0].tolist(), encoder.size]
+    batches = [pa.RecordBatch.from_arrays([pa.array(t, pa.string())], ["text"]) for t in (texts[:3], texts[3:])]
+    cut = [w for b in _training_windows(jobs.tokenizer_file())(iter(batches)) for w in b.column("window").to_pylist()]
+    predicted = np.concatenate([np.frombuffer(w, np.int32)[1:] for w in cut])
+    assert predicted[: len(want)].tolist() == want and len(predicted) < len(want) + attention.WINDOW
+
+
 def test_language_scores_of_odd_rows(odd):
     from vigil.llm.language_model import language_scores
 
