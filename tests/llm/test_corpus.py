@@ -264,6 +264,22 @@ def test_training_windows_cover_whole_texts():
     assert predicted[: len(want)].tolist() == want and len(predicted) < len(want) + attention.WINDOW
 
 
+def test_rare_pairs_count_for_the_classes(spark, monkeypatch):
+    from vigil.llm import language_model
+
+    rnd = random.Random(7)
+    rows = [(" ".join(rnd.choice("the cat sat on a red mat and then ran off".split()) for _ in range(80)),) for _ in range(20)]
+    texts = spark.createDataFrame(rows, "text string")
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    whole = language_model.fit_language_model(texts, jobs.tokenizer_file())
+    monkeypatch.setattr(language_model, "MAX_PAIRS", 20)
+    capped = language_model.fit_language_model(texts, jobs.tokenizer_file())
+    assert 0 < len(capped.pairs) <= 20 < len(whole.pairs)
+    for name in ("classes", "after", "prior", "shares"):
+        assert (getattr(capped, name) == getattr(whole, name)).all(), name
+    assert not whole.rest.any() and capped.rest.sum() == whole.counts.sum() - capped.counts.sum()
+
+
 def test_language_scores_of_odd_rows(odd):
     from vigil.llm.language_model import language_scores
 
