@@ -189,6 +189,21 @@ def test_main_text_without_furniture(spark):
     assert {r.page_id: r.text for r in rows} == want
 
 
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ("<div class='has-sidebar'><article><p>Whole text</article><div class=sidebar>x</div></div>", ["Whole text"]),
+        ("<body><form><div>top</div><main><p>Whole text</main></form><footer>f</footer></body>", ["Whole text"]),
+        ("<main><h1>Title</h1><div class='has-sidebar'><article><p>Whole text</article></div></main>", ["Title", "Whole text"]),
+        ("<article><p>Text</article><div class=comments><article><p>A longer comment</article></div>", ["Text"]),
+        ("<div><p>A text without a mark</div><div class=related><article>Teaser</article></div>", ["A text without a mark"]),
+        ("<div><p>Text</div><form><p>Name</form>", ["Text"]),
+    ],
+)
+def test_wrappers_of_the_article_are_not_furniture(page, want):
+    assert [b.text for b in main_text.blocks(page)] == want
+
+
 def test_next_text_and_likeness(spark, odd):
     rows = odd.where("doc_id IS NOT NULL").select("doc_id", "text").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text for r in rows.collect()}

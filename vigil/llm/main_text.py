@@ -38,7 +38,7 @@ BLOCKS = frozenset(
 )
 #: Elements whose start ends an open element of the second kind.
 CLOSES = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr", "option": "option"}
-HIDDEN = frozenset("aside audio button canvas datalist dialog footer form head map menu nav object select video".split())
+HIDDEN = frozenset("aside audio button canvas datalist dialog footer head map menu nav object select video".split())
 HIDDEN_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter "
@@ -67,15 +67,47 @@ class _Element(NamedTuple):
     path: str
     hidden: bool
     landmark: bool
+    #: Numbers of the forms and elements named like furniture around it, and its own.
+    within: frozenset[int]
+
+
+class _Found(NamedTuple):
+    block: Block
+    landmark: bool
+    within: frozenset[int]
+
+
+def _shown(found: list[_Found], parts: list[tuple[str, frozenset[int]]]) -> list[Block]:
+    """The blocks to show, given the articles and main parts of the page.
+
+    Forms and elements named like furniture are hidden unless they enclose the
+    page's main part or article. If all articles are in such elements, those in
+    the fewest are the page's, provided that they hold more text than is visible
+    without them; else they are teasers or comments."""
+
+    def seen(shown: frozenset[int]) -> list[_Found]:
+        marked = any(within <= shown for _, within in parts)
+        return [x for x in found if x.within <= shown and (x.landmark or not marked)]
+
+    shown = frozenset[int]().union(*(within for tag, within in parts if tag == "main"))
+    visible = seen(shown)
+    articles = [within - shown for tag, within in parts if tag == "article"]
+    fewest = min(map(len, articles), default=0)
+    if fewest:
+        wider = shown.union(*(within for within in articles if len(within) == fewest))
+        more = seen(wider)
+        if sum(len(x.block.text) for x in more if not x.within <= shown) > sum(len(x.block.text) for x in visible):
+            visible = more
+    return [x.block for x in visible]
 
 
 def blocks(page: str) -> list[Block]:
     """The visible text blocks of a page in order. If the page marks an article
     or main part, blocks outside it are left out."""
-    found: list[tuple[Block, bool]] = []
-    stack = [_Element("", "", False, False)]
+    found: list[_Found] = []
+    stack = [_Element("", "", False, False, frozenset())]
     text: list[str] = []
-    marked = False
+    parts: list[tuple[str, frozenset[int]]] = []
 
     def flush() -> None:
         joined = " ".join("".join(text).split())
@@ -83,7 +115,7 @@ def blocks(page: str) -> list[Block]:
         top = stack[-1]
         if joined and not top.hidden:
             own = top.landmark and stack[-2].tag in ("article", "main") or top.tag in ("article", "main")
-            found.append((Block(top.path, joined, own), top.landmark))
+            found.append(_Found(Block(top.path, joined, own), top.landmark, top.within))
 
     at = 0
     for m in _TOKEN.finditer(page):
@@ -106,10 +138,11 @@ def blocks(page: str) -> list[Block]:
         names = " ".join(filter(None, (n for groups in _NAMES.findall(m[4]) for n in groups))) if m[4] else ""
         words = frozenset(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
         top = stack[-1]
-        hides = tag in HIDDEN or tag not in ("html", "body", "article", "main") and not words.isdisjoint(HIDDEN_WORDS)
+        furniture = tag == "form" or tag not in ("html", "body", "article", "main") and not words.isdisjoint(HIDDEN_WORDS)
+        hides = tag in HIDDEN
         hides |= tag == "header" and not top.landmark
         hides |= tag == "article" and not words.isdisjoint({"comment", "comments", "reply", "ad", "sponsored"})
-        if tag not in BLOCKS and not hides:
+        if tag not in BLOCKS and not hides and not furniture:
             continue  # text runs on through inline elements
         flush()
         closed = "p" if tag in BLOCKS else ""
@@ -117,14 +150,16 @@ def blocks(page: str) -> list[Block]:
         if stack[-1].tag in closed.split():
             stack.pop()
         top = stack[-1]
-        landmark = top.landmark or tag in ("article", "main") and not hides and not top.hidden
-        marked |= landmark
+        part = tag in ("article", "main") and not hides and not top.hidden
+        if part:
+            parts.append((tag, top.within))
+        within = top.within | {m.start()} if furniture else top.within
         label = f"{tag}.{names}" if names else tag
-        stack.append(_Element(tag, f"{top.path}/{label}", top.hidden or hides, landmark))
+        stack.append(_Element(tag, f"{top.path}/{label}", top.hidden or hides, top.landmark or part, within))
     if at < len(page):
         text.append(html.unescape(page[at:]))
     flush()
-    return [block for block, inside in found if inside or not marked]
+    return _shown(found, parts)
 
 
 def host() -> Column:
