@@ -204,6 +204,16 @@ def test_wrappers_of_the_article_are_not_furniture(page, want):
     assert [b.text for b in main_text.blocks(page)] == want
 
 
+def test_copies_of_a_page_are_not_a_template(spark):
+    page = "<head><title>{}</title></head><div class=x><p>{}</div>"
+    rows = [(i, "http://copies.example/", page.format(i, "An article" if i < 4 else "Another one")) for i in range(5)]
+    # Of a branch that most pages share, one page has a text of its own.
+    rows += [(i, "http://site.example/", page.format(i, "Same" if i < 19 else "Unlike") + f"<ul><li>{i}</ul>") for i in range(10, 20)]
+    got = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = {i: "An article" for i in range(4)} | {4: "Another one"} | {i: str(i) for i in range(10, 19)} | {19: "Unlike\n\n19"}
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_next_text_and_likeness(spark, odd):
     rows = odd.where("doc_id IS NOT NULL").select("doc_id", "text").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text for r in rows.collect()}

@@ -6,12 +6,13 @@ left is judged by the site: the pages of a host are merged into one tree whose
 nodes are element paths. A node's content importance falls with the entropy of
 its text blocks over the pages (a block that stands on all pages tells nothing
 about one of them); its presentation importance is the entropy of the numbers of
-blocks that pages put there. Branches with little of both are template text and
-are removed from every page of the host.
+blocks that pages put there. Branches with little of both hold template text: the
+blocks there that many pages share are removed from every page of the host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from vigil.llm.tables import stored
 CONTENT_WEIGHT, MIN_IMPORTANCE = 0.9, 0.35
 #: Pages with a branch, from which on their host can tell template from content.
 MIN_PAGES = 5
-#: Hosts with template branches that are sent to every task; more are joined.
+#: Hosts with template blocks that are sent to every task; more are joined.
 MAX_BROADCAST_HOSTS = 50_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -167,29 +168,35 @@ def host() -> Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+def _hash(*texts: str) -> int:
+    """64 bits, signed."""
+    return int.from_bytes(hashlib.blake2b("\0".join(texts).encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for site, page_hash, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
-            texts: dict[str, list[str]] = {}
-            for block in blocks(page or ""):
+        for site, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
+            found, texts = blocks(page or ""), {}
+            for block in found:
                 if not block.article:
-                    texts.setdefault(block.path, []).append(block.text)
+                    texts.setdefault(block.path, []).append(_hash(block.path, block.text))
+            page_hash = _hash(*(block.text for block in found))
             rows += [(site, page_hash, path, len(t), sorted(set(t))) for path, t in texts.items()]
         columns = list(zip(*rows)) or [()] * 5
-        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.list_(pa.string())]
+        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)], ["host", "page", "path", "n", "texts"]
         )
 
 
-def template_branches(pages: DataFrame) -> DataFrame:
-    """``(host, paths)``: the branches that a host's pages have in common."""
+def template_blocks(pages: DataFrame) -> DataFrame:
+    """``(host, blocks)``: hashes of the blocks that a host's pages have in common."""
     node = ["host", "path"]
-    nodes = pages.select(host().alias("host"), F.xxhash64("html").alias("page"), "html").mapInArrow(
-        _nodes, "host string, page long, path string, n int, texts array<string>"
+    nodes = pages.select(host().alias("host"), "html").mapInArrow(
+        _nodes, "host string, page long, path string, n int, texts array<long>"
     )
-    # Copies of a page count once; else an article would look like a template.
+    # Pages with the same blocks count once; else an article would look like a template.
     nodes = stored(nodes.dropDuplicates([*node, "page"]), "page-nodes")
     # Shares of pages by number of blocks, and pages by text block.
     styles = nodes.groupBy(*node, "n").agg(F.count(F.lit(1)).alias("pages"))
@@ -198,21 +205,27 @@ def template_branches(pages: DataFrame) -> DataFrame:
     )
     styles = styles.where(F.col("pages") >= MIN_PAGES)
     texts = nodes.select(*node, F.explode("texts").alias("text"))
-    texts = texts.groupBy(*node, F.xxhash64("text")).agg(F.count(F.lit(1)).alias("on"))
-    texts = texts.groupBy(*node).agg((F.sum(F.col("on") * F.log("on")) / F.sum("on")).alias("spread"))
+    texts = texts.groupBy(*node, "text").agg(F.count(F.lit(1)).alias("on"))
+    spread = texts.groupBy(*node).agg((F.sum(F.col("on") * F.log("on")) / F.sum("on")).alias("spread"))
     size = F.log("pages")
     presentation = 1 - F.col("plogp") / F.col("pages") / size
-    importance = (1 - CONTENT_WEIGHT) * presentation + CONTENT_WEIGHT * (1 - F.col("spread") / size)
-    template = styles.join(texts, node).where(importance < MIN_IMPORTANCE)
-    return template.groupBy("host").agg(F.collect_set("path").alias("paths"))
+
+    def importance(spread: Column) -> Column:
+        return (1 - CONTENT_WEIGHT) * presentation + CONTENT_WEIGHT * (1 - spread / size)
+
+    template = styles.join(spread, node).where(importance(F.col("spread")) < MIN_IMPORTANCE)
+    # Within such a branch, a text that few pages have is their own.
+    shared = texts.where("on > 1").join(template, node).where(importance(F.log("on")) < MIN_IMPORTANCE)
+    return shared.groupBy("host").agg(F.collect_set("text").alias("blocks"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for page, template in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist()):
+        for page, template in zip(batch.column("html").to_pylist(), batch.column("blocks").to_pylist()):
             drop = set(template or ())
-            out.append("\n\n".join(b.text for b in blocks(page or "") if b.article or b.path not in drop))
+            kept = (b.text for b in blocks(page or "") if b.article or not drop or _hash(b.path, b.text) not in drop)
+            out.append("\n\n".join(kept))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())], ["page_id", "url", "text"]
         )
@@ -228,8 +241,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     directly in a marked article are never taken for a template.
     """
     pages = pages.select("page_id", "url", "html")
-    template = stored(template_branches(pages), "templates")
+    template = stored(template_blocks(pages), "templates")
     if template.count() <= MAX_BROADCAST_HOSTS:
         template = F.broadcast(template)
     marked = pages.withColumn("host", host()).join(template, "host", "left")
-    return marked.select("page_id", "url", "html", "paths").mapInArrow(_texts, "page_id long, url string, text string")
+    return marked.select("page_id", "url", "html", "blocks").mapInArrow(_texts, "page_id long, url string, text string")
