@@ -135,6 +135,16 @@ def test_token_shards_hold_what_the_tokenizer_gives(odd, empty):
     assert encode_corpus(empty, jobs.tokenizer_file()).count() == 0
 
 
+def test_texts_with_more_words_than_the_table_holds(monkeypatch):
+    from vigil.llm import word_tokens
+
+    texts = arrays.texts_of(pa.array(["", " ".join(f"Word{i}, x{i % 7}" for i in range(500)) + " ", None, "one two"]))
+    ids, bounds = word_tokens.WordTokens(jobs.tokenizer_file()).encode(texts)
+    monkeypatch.setattr(word_tokens, "MAX_WORDS", 64)
+    few, few_bounds = word_tokens.WordTokens(jobs.tokenizer_file()).encode(texts)
+    assert few.tolist() == ids.tolist() and few_bounds.tolist() == bounds.tolist()
+
+
 def test_mix_meets_its_targets(odd, empty):
     taken, quota = Counter(), {}
     rows = jobs.mixed(odd).collect()

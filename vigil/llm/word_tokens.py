@@ -80,9 +80,20 @@ class WordTokens:
         self.n += len(at)
         self.index.add(found.hashes[at], rows)
 
+    def _encode_runs(self, texts: arrays.Texts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` in runs of words that the table can hold, from their first bytes."""
+        ids, bounds = [], np.zeros(len(texts.bounds), np.int64)
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(texts.data)]):
+            run, ends = self.encode(arrays.Texts(texts.data[a:b], np.clip(texts.bounds, a, b) - a))
+            ids.append(run)
+            bounds += ends
+        return np.concatenate(ids), bounds
+
     def encode(self, texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds between them."""
         found = arrays.words(texts)
+        if len(found.hashes) > MAX_WORDS:
+            return self._encode_runs(texts, found.starts[::MAX_WORDS])
         rows = self.index.find(found.hashes)
         if (rows < 0).any():
             _, at = np.unique(np.where(rows < 0, found.hashes, 0), return_index=True)
@@ -90,8 +101,6 @@ class WordTokens:
             if self.n + len(at) > MAX_WORDS:
                 self.clear()
                 _, at = np.unique(found.hashes, return_index=True)
-            if len(at) > MAX_WORDS:
-                raise ValueError(f"a text has more than {MAX_WORDS} distinct words")
             self._learn(texts, found, at)
             rows = self.index.find(found.hashes)
         begin = self.begin[rows]
