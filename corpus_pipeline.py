@@ -28,16 +28,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and
-    documents without an id."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """The document with the smallest id of each near-duplicate group. Documents
+    without an id come after all others, in the order of a hash of their text. Of
+    rows that repeat both id and text one stays."""
+    late = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    key = F.struct(F.coalesce("doc_id", late).alias("id"), jobs.text_order().alias("order")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    found = near_duplicates(rows.select(F.col("key.id").alias("doc_id"), F.col("row.text").alias("text")))
+    copies = found.where("NOT kept").select(F.col("doc_id").alias("copy")).distinct()
+    repeated = stored(rows.groupBy("key").count().where("count > 1").select("key"), "repeated")
+    rows = rows.join(copies, F.col("key.id") == F.col("copy"), "left_anti")
+    once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(repeated, "key", "left_anti").unionByName(once).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = stored(benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")), "leaks")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no benchmark item. Rows are told apart by a hash of id
+    and text, since an id may be missing."""
+    keyed = docs.select(jobs.text_order().alias("doc_id"), "text")
+    found = stored(benchmark_passages(keyed, read_table(spark, sf_dir, "benchmark")), "leaks")
+    leaks = found.select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, jobs.text_order() == F.col("leak"), "left_anti")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

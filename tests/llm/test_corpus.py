@@ -346,3 +346,17 @@ def test_pipeline_keeps_columns(spark, odd, data_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, f"{data_dir}/sf0.001")
         assert kept.columns == docs.columns and kept.count() > 0, name
+
+
+def test_pipeline_filters_rows_without_an_id(spark, data_dir):
+    import corpus_pipeline
+
+    tables = f"{data_dir}/sf0.001"
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").where("length(text) > 40").first().text
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(None, f"x {item} y"), (1, item), (5, text), (5, text), (None, text), (7, text + " end"), (None, other), (None, other), (8, "c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, tables)
+    assert clean.count() == len(rows) - 2
+    kept = corpus_pipeline.keep_one_of_each_group(spark, clean, tables)
+    assert {tuple(r) for r in kept.collect()} == {(5, text), (None, other), (8, "c d")} and kept.count() == 3
