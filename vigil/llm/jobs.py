@@ -1,7 +1,8 @@
 """The operators applied to the tables of a folder.
 
 Each job takes the session and the folder that holds ``documents.parquet``,
-``labels.parquet``, ``benchmark.parquet`` and ``pages.parquet``.
+``labels.parquet``, ``benchmark.parquet``, ``pages.parquet`` and
+``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.clusters import clusters
 from vigil.llm.decontamination import benchmark_passages
 from vigil.llm.grading import expected_grades, fit_grades
 from vigil.llm.language_model import language_scores
@@ -21,10 +23,12 @@ from vigil.llm.line_dedup import kept_text, repeated_lines
 from vigil.llm.main_text import main_texts
 from vigil.llm.mixing import mix, targets, word_count
 from vigil.llm.near_duplicates import near_duplicates
+from vigil.llm.packing import pack
 from vigil.llm.spot_signatures import fingerprint, likeness, spot_signatures, with_next
 from vigil.llm.tables import stored
 from vigil.llm.token_shards import encode_corpus
 from vigil.llm.toxicity import fit_toxicity, held_out, toxicity
+from vigil.llm.whitening import whitened
 from vigil.sources.tables import read_table
 
 
@@ -173,3 +177,20 @@ def document_grades(spark: SparkSession, tables: str) -> DataFrame:
     return graded.select(
         "doc_id", fifth.alias("held_out"), "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept")
     )
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 1024 tokens."""
+    return pack(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 entries. A hash of the id picks the
+    first centroids."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return clusters(read_table(spark, tables, "embeddings"), order, k=8, rounds=10, size=64)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the four components with the most variance."""
+    return whitened(read_table(spark, tables, "embeddings"))

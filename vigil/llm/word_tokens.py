@@ -23,7 +23,7 @@ MAX_WORDS = 1 << 20
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """Byte-level vocabularies spell a byte as the character of the same number
     if that is printable, and else as the next free one from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -37,7 +37,7 @@ class WordTokens:
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.size = self.tokenizer.get_vocab_size()
         self.clear()
 
