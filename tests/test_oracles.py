@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck_connection
-from vigil.plans import checks, definitions, history, landing, shared, streams
+from vigil.plans import checks, definitions, history, landing, publishing, shared, streams
 from vigil.plans.oracles import oracle_queries
 
 JOBS = {
@@ -45,6 +45,9 @@ JOBS = {
     "dedupe_run_history": history.deduplicated_history,
     "retention_prune_history": history.retained_history,
     "append_results": history.append_twice,
+    "verdict_definition_versions": history.verdict_versions,
+    "publish_checked_batches": publishing.publish_checked_batches,
+    "profile_landing_tables": landing.landing_profile,
     "suite_regressions": history.suite_regressions,
     "status_drift": landing.status_drift,
     "landed_payload_validity": landing.payload_validity,

@@ -1,11 +1,15 @@
-"""The versioned stores never rewrite stored files and make replays harmless."""
+"""Stored tables: appends keep every row, partitions are replaced as a whole, and
+replays are harmless."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+from vigil.sources.history import append_results, dated, read_results
+from vigil.sources.partitions import drop_partitions, new_table, partition_values, replace_partitions
 from vigil.sources.schemas import RESULT_SCHEMA
-from vigil.sources.stores import BatchSink, HistoryStore, SnapshotStore
+from vigil.sources.stores import BatchSink, SnapshotStore
 
 
 def verdicts(spark):
@@ -17,18 +21,28 @@ def verdicts(spark):
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def test_history_appends_rewrites_and_retention(spark, scratch):
-    store = HistoryStore(spark, f"{scratch}/history")
-    store.append(verdicts(spark))
-    store.append(verdicts(spark))
-    assert store.read().count() == 6
-    assert {r.executed_date for r in store.read().collect()} == {date(2024, 1, 1), date(2024, 1, 20)}
-    store.rewrite(lambda rows: rows.distinct())
-    assert store.read().count() == 3
-    store.retain_from(date(2024, 1, 18))
-    assert store.read().count() == 2
-    store.append(verdicts(spark))
-    assert store.read().count() == 4
+def test_appends_keep_every_row(spark, scratch):
+    for _ in range(2):
+        append_results(verdicts(spark), f"{scratch}/history")
+    rows = read_results(spark, f"{scratch}/history").collect()
+    assert len(rows) == 6 and {r.executed_date for r in rows} == {date(2024, 1, 1), date(2024, 1, 20)}
+    # Any reader of Parquet sees the same rows.
+    assert spark.read.parquet(f"{scratch}/history").count() == 6
+
+
+def test_partitions_are_replaced_and_dropped_as_a_whole(spark):
+    table = new_table("history")
+    rows = dated(verdicts(spark))
+    replace_partitions(rows.unionByName(rows), table, "executed_date")
+    replace_partitions(spark.table(table).distinct(), table, "executed_date")
+    assert spark.table(table).count() == 3
+    replace_partitions(rows.where("check_id = 'B'"), table, "executed_date")
+    assert sorted(r.check_id for r in spark.table(table).collect()) == ["A", "B"]
+    values = [r.value for r in partition_values(spark, table, "executed_date").collect()]
+    assert sorted(values) == ["2024-01-01", "2024-01-20"]
+    drop_partitions(spark, table, "executed_date", ["2024-01-01", "2023-01-01"])
+    assert [r.check_id for r in spark.table(table).collect()] == ["B"]
+    drop_partitions(spark, table, "executed_date", [])
 
 
 def test_snapshots_keep_previous_versions(spark, scratch):
@@ -70,23 +84,7 @@ def test_current_state_upsert_is_order_free_and_idempotent(spark, data_dir, scra
 
 
 def test_parallel_appends_store_every_row_once(spark, scratch):
-    from concurrent.futures import ThreadPoolExecutor
-
-    store = HistoryStore(spark, f"{scratch}/history")
     for expected in (12, 24):  # a new history, then an existing one
         with ThreadPoolExecutor(4) as pool:
-            list(pool.map(lambda _: HistoryStore(spark, f"{scratch}/history").append(verdicts(spark)), range(4)))
-        assert store.read().count() == expected
-
-
-def test_rewrite_keeps_rows_that_arrive_meanwhile(spark, scratch):
-    store = HistoryStore(spark, f"{scratch}/history")
-    store.append(verdicts(spark))
-    store.append(verdicts(spark))
-
-    def late(rows):
-        store.append(verdicts(spark))
-        return rows.distinct()
-
-    store.rewrite(late)
-    assert store.read().count() == 6
+            list(pool.map(lambda _: append_results(verdicts(spark), f"{scratch}/history"), range(4)))
+        assert read_results(spark, f"{scratch}/history").count() == expected

@@ -8,7 +8,7 @@ from datetime import datetime
 from vigil.plans.suite import evaluate_definitions, mapping_resolver, run_suite
 from vigil.session import utc
 from vigil.sources.schemas import DEFINITION_COLUMNS, DEFINITION_SCHEMA
-from vigil.sources.stores import HistoryStore
+from vigil.sources.history import read_results
 
 
 def definition(**kw):
@@ -50,7 +50,7 @@ def test_suite_verdicts_errors_and_history(spark, scratch):
     assert json.loads(rows["M"].details) == {"error": "table or view not found: s.missing"}
     assert len({r.executed_at for r in rows.values()}) == 1
     run_suite(spark, defs, f"{scratch}/h", utc(2024, 2, 1), resolve)
-    assert HistoryStore(spark, f"{scratch}/h").read().count() == 14
+    assert read_results(spark, f"{scratch}/h").count() == 14
 
 
 def test_selected_and_unknown_ids(spark):

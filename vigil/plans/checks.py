@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.definitions import validate_definitions, load_definitions
-from vigil.plans.definitions import read_definitions
-from vigil.plans.suite import run_suite, summarize
+from vigil.operators.feed import usable_changes
+from vigil.plans.definitions import read_definitions, read_feed, synced
+from vigil.plans.suite import evaluate_definitions, run_suite, summarize
 from vigil.session import use_utc, utc, work_dir
+from vigil.sources.schemas import DEFINITION_SCHEMA
+from vigil.sources.stores import SnapshotStore
 from vigil.sources.tables import LANDING_TABLES, register_folder
 
 CLOCK = utc(2024, 2, 1)
@@ -39,6 +42,43 @@ def run_check_suite(spark: SparkSession, tables_dir: str, as_of: datetime = CLOC
     return run_suite(spark, read_definitions(spark, tables_dir), history, as_of)
 
 
+def deploy_and_run_checks(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, out_dir: str | None = None) -> DataFrame:
+    """The whole control cycle: apply the change feed to the declared checks,
+    store the result as the new definitions snapshot, evaluate every active check
+    by exactly this snapshot, and append the verdicts to the results history.
+
+    The snapshots lie in ``definitions`` and the history in ``history`` below
+    ``out_dir``. Returns the rows of this run."""
+    use_utc(spark)
+    expose_tables(spark, tables_dir)
+    root = out_dir or work_dir(spark, "deploy_and_run_checks")
+    current = synced(read_definitions(spark, tables_dir), read_feed(spark, tables_dir))
+    written = SnapshotStore(spark, f"{root}/definitions").write(current)
+    pinned = spark.read.schema(DEFINITION_SCHEMA).parquet(written)
+    return run_suite(spark, pinned, f"{root}/history", as_of)
+
+
+def preview_definition_changes(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """``(check_id, old_result, new_result)`` for the checks that the change feed
+    would add, drop or give another verdict. A result is NULL where the check is
+    undeclared or inactive. Nothing is stored.
+
+    Definitions that the feed leaves as they are have the same verdict before and
+    after, so only the others are evaluated, with all that repeat their ids."""
+    use_utc(spark)
+    expose_tables(spark, tables_dir)
+    old = read_definitions(spark, tables_dir)
+    feed = usable_changes(read_feed(spark, tables_dir))
+    named = feed.select("check_id").distinct()
+
+    def results(definitions: DataFrame, column: str) -> DataFrame:
+        verdicts = evaluate_definitions(spark, definitions.join(named, "check_id", "left_semi"), as_of)
+        return verdicts.groupBy("check_id").agg(F.max("result").alias(column))
+
+    both = results(old, "old_result").join(results(synced(old, feed), "new_result"), "check_id", "full_outer")
+    return both.where(~F.col("old_result").eqNullSafe(F.col("new_result"))).select("check_id", "old_result", "new_result")
+
+
 def suite_run_summary(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """How many checks of each type passed, failed or errored in one run."""
     return summarize(run_check_suite(spark, tables_dir, as_of))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import runs as R
-from vigil.plans.definitions import current_definitions, valid_active_definitions
+from vigil.operators.versions import definition_versions
+from vigil.plans.definitions import current_definitions, read_definitions, read_feed, valid_active_definitions
 from vigil.session import use_utc, utc, work_dir
-from vigil.sources.schemas import RESULT_SCHEMA
-from vigil.sources.stores import HistoryStore
+from vigil.sources.history import EXECUTED_DATE, append_results, dated, read_results
+from vigil.sources.partitions import drop_partitions, new_table, partition_values, replace_partitions
+from vigil.sources.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 from vigil.sources.tables import table_path
 
 CLOCK = utc(2024, 2, 1)
@@ -76,32 +78,37 @@ def overdue_checks(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK
 def append_twice(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the stored verdicts twice to a new history and read it back:
     appends never deduplicate or rewrite stored rows."""
-    store = HistoryStore(spark, out_dir or work_dir(spark, "append_results"))
+    path = out_dir or work_dir(spark, "append_results")
     batch = read_history(spark, tables_dir)
-    store.append(batch)
-    store.append(batch)
-    return store.read()
+    append_results(batch, path)
+    append_results(batch, path)
+    return read_results(spark, path)
 
 
-def deduplicated_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the history without verbatim repeated appends (a new version,
-    partitioned by execution date); returns the rewritten rows."""
-    store = HistoryStore(spark, out_dir or work_dir(spark, "dedupe_run_history"))
-    store.append(read_history(spark, tables_dir))
-    store.rewrite(R.distinct_runs)
-    return store.read().drop("executed_date")
+def deduplicated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history as a table and rewrite its dates without the appends
+    that were repeated verbatim; returns the rows that stay."""
+    table = new_table("history")
+    replace_partitions(dated(read_history(spark, tables_dir)), table, EXECUTED_DATE)
+    replace_partitions(dated(R.distinct_runs(spark.table(table))), table, EXECUTED_DATE)
+    return spark.table(table).select(*RESULT_COLUMNS)
 
 
 def retained_history(
-    spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, keep: timedelta = timedelta(days=14), out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, keep: timedelta = timedelta(days=14)
 ) -> DataFrame:
-    """Keep only the last ``keep`` of the history: whole date partitions
-    before ``as_of - keep`` leave the visible history."""
-    store = HistoryStore(spark, out_dir or work_dir(spark, "retention_prune_history"))
-    store.append(read_history(spark, tables_dir))
-    cutoff = as_of - keep
-    store.retain_from(cutoff)
-    return store.read().where(F.col("executed_at") >= F.lit(cutoff))
+    """Store the history as a table and drop the dates that lie wholly before the
+    last ``keep``; returns the rows since then."""
+    table, cutoff = new_table("history"), as_of - keep
+    replace_partitions(dated(read_history(spark, tables_dir)), table, EXECUTED_DATE)
+    old = partition_values(spark, table, EXECUTED_DATE).where(F.col("value").cast("date") < F.lit(cutoff.date()))
+    drop_partitions(spark, table, EXECUTED_DATE, [r.value for r in old.collect()])
+    return spark.table(table).where(F.col("executed_at") >= F.lit(cutoff))
+
+
+def verdict_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version of its definition that each stored verdict was made with."""
+    return definition_versions(read_history(spark, tables_dir), read_definitions(spark, tables_dir), read_feed(spark, tables_dir))
 
 
 _SEVERITY = {"OK": 0, "KO": 1, None: 2, "ERROR": 3}

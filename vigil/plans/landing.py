@@ -10,6 +10,7 @@ reproducible.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from vigil.functions.evidence import is_json_object
 from vigil.functions.columns import KO, OK, minutes_between, rel_diff, utc_date
 from vigil.operators.consistency import check_consistency, compare_metrics
+from vigil.operators.keys import profile_columns
 from vigil.operators.freshness import FreshnessCase, check_freshness, freshness_backfill, freshness_by, freshness_cases
 from vigil.operators.reconcile import reconcile_keys, reconcile_summary
 from vigil.operators.uniqueness import (
@@ -30,7 +32,7 @@ from vigil.operators.uniqueness import (
 from vigil.operators.changes import table_changes
 from vigil.session import use_utc, utc, work_dir
 from vigil.sources.stores import SnapshotStore
-from vigil.sources.tables import read_table
+from vigil.sources.tables import LANDING_TABLES, read_table
 
 CLOCK = utc(2024, 2, 1)
 
@@ -402,3 +404,14 @@ def payload_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"), F.count_if(~is_json_object(F.col("payload"))).alias("invalid_rows")
     )
     return counts.withColumn("invalid_share", F.col("invalid_rows") / F.col("total_rows"))
+
+
+def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct and repeated values of every column of the landing
+    tables, which show what can serve as a key or as a load time."""
+    use_utc(spark)
+    parts = [
+        profile_columns(read_table(spark, tables_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in LANDING_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -37,8 +37,8 @@ from vigil.operators.definitions import is_active, load_definitions, validate_de
 from vigil.operators.freshness import FreshnessCase, freshness_cases
 from vigil.operators.uniqueness import UniquenessCase, uniqueness_cases
 from vigil.session import now_utc
+from vigil.sources.history import append_results
 from vigil.sources.schemas import CONSISTENCY, FRESHNESS, RESULT_COLUMNS, RESULT_SCHEMA, UNIQUENESS
-from vigil.sources.stores import HistoryStore
 
 Resolver = Callable[[str, str], DataFrame]
 
@@ -311,7 +311,7 @@ def run_suite(
     ``history_path`` (date-partitioned, append-only). Returns this run's rows."""
     results = evaluate_definitions(spark, definitions, as_of, resolve, scale, check_ids=check_ids)
     if history_path is not None:
-        HistoryStore(spark, history_path).append(results)
+        append_results(results, history_path)
     return results.select(*RESULT_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Versioned, append-only storage for histories, snapshots and stream outputs.
+"""Versioned storage for snapshots and stream outputs.
 
 Every write goes to a new folder and becomes visible only once a row is
 appended to the store's small commit log (a Parquet dataset). Nothing is
@@ -11,23 +11,18 @@ nothing. All paths live under a base folder that should sit on shared storage
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.functions.columns import utc_date
 from vigil.session import now_utc
-from vigil.sources.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("data_path", T.StringType()),
-        T.StructField("floor_date", T.DateType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -58,8 +53,8 @@ class _CommitLog:
         rows = log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def commit(self, version: int, data_path: str, floor_date: date | None) -> None:
-        row = [(version, data_path, floor_date, now_utc())]
+    def commit(self, version: int, data_path: str) -> None:
+        row = [(version, data_path, now_utc())]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -90,96 +85,10 @@ class SnapshotStore:
         version = (row.version if row else 0) + 1
         path = f"{self.base}/data/v{version}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        self._log.commit(version, path, None)
+        self._log.commit(version, path)
         return path
 
 
-_DATE = T.StructField("executed_date", T.DateType())
-_HISTORY_SCHEMA = T.StructType([*RESULT_SCHEMA.fields, _DATE])
-_STORED_SCHEMA = T.StructType([*RESULT_SCHEMA.fields, T.StructField("append", T.StringType()), _DATE])
-_CHANGES_SCHEMA = T.StructType(
-    [
-        T.StructField("added", T.StringType()),
-        T.StructField("replaced", T.ArrayType(T.StringType())),
-        T.StructField("floor_date", T.DateType()),
-    ]
-)
-
-
-class HistoryStore:
-    """The append-only results history, partitioned by UTC execution date.
-
-    Every append writes a folder of its own and nothing else, so writers can't
-    get in each other's way. Two maintenance operations log a change of what
-    readers see instead of editing files:
-
-    * :meth:`rewrite` stores a corrected copy of the appends that it found
-      (for instance without verbatim repeats) and hides those; appends that
-      arrive meanwhile stay visible;
-    * :meth:`retain_from` moves the retention floor; readers skip whole date
-      partitions below it. Their files can be reclaimed by storage lifecycle
-      rules outside the engine.
-    """
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-
-    @staticmethod
-    def _by_date(results: DataFrame) -> DataFrame:
-        """Group rows by date before a partitioned write. The rebalance hint
-        lets adaptive execution split a date holding many rows over several
-        tasks and merge small ones, instead of every task writing a small
-        file for every date it holds."""
-        cols = [F.col(n).cast(t.dataType).alias(n) for n, t in zip(RESULT_COLUMNS, RESULT_SCHEMA.fields)]
-        dated = results.select(*cols).withColumn("executed_date", utc_date(F.col("executed_at")))
-        return dated.hint("rebalance", "executed_date")
-
-    def _write(self, results: DataFrame, name: str) -> None:
-        self._by_date(results).write.partitionBy("executed_date").parquet(f"{self.base}/data/append={name}")
-
-    def _log(self, added: str | None = None, replaced: list[str] | None = None, floor: date | None = None) -> None:
-        """A change is a folder of its own as well."""
-        row = self.spark.createDataFrame([(added, replaced, floor)], _CHANGES_SCHEMA)
-        row.coalesce(1).write.parquet(f"{self.base}/changes/change={uuid.uuid4().hex}")
-
-    def append(self, results: DataFrame) -> None:
-        """Append verdict rows; a repeated append adds the rows again."""
-        self._write(results, uuid.uuid4().hex)
-
-    def _visible(self) -> DataFrame | None:
-        df = _read_or_none(self.spark, f"{self.base}/data", _STORED_SCHEMA)
-        changes = _read_or_none(self.spark, f"{self.base}/changes", _CHANGES_SCHEMA)
-        if df is None:
-            return None
-        rows = [] if changes is None else changes.collect()
-        added = [r.added for r in rows if r.added]
-        replaced = [name for r in rows for name in r.replaced or ()]
-        shown = ~F.col("append").startswith("rewrite-") | F.col("append").isin(added)
-        df = df.where(shown & ~F.col("append").isin(replaced))
-        floor = max((r.floor_date for r in rows if r.floor_date), default=None)
-        return df if floor is None else df.where(F.col("executed_date") >= F.lit(floor))
-
-    def read(self) -> DataFrame:
-        """The visible history: six result columns plus ``executed_date``."""
-        df = self._visible()
-        return self.spark.createDataFrame([], _HISTORY_SCHEMA) if df is None else df.drop("append")
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the appends that are visible now by ``change`` of their rows."""
-        df = self._visible()
-        if df is None:
-            return
-        found = [r.append for r in df.select("append").distinct().collect()]
-        name = f"rewrite-{uuid.uuid4().hex}"
-        self._write(change(df.where(F.col("append").isin(found)).drop("append", "executed_date")), name)
-        self._log(added=name, replaced=found)
-
-    def retain_from(self, cutoff: datetime | date) -> None:
-        """Hide every date partition strictly before ``cutoff``'s UTC date."""
-        self._log(floor=cutoff.date() if isinstance(cutoff, datetime) else cutoff)
-
-
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
