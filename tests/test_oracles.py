@@ -70,6 +70,10 @@ JOBS = {
     "monitor_uniqueness_stream": streams.landed_uniqueness_stream,
     "stream_batch_reconciliation": streams.landed_batch_reconciliation,
     "follow_definition_changes": streams.follow_definition_changes,
+    "find_ranges_to_reload": landing.ranges_to_reload,
+    "check_incoming_batches": landing.incoming_batches,
+    "publish_daily_order_changes": publishing.publish_daily_order_changes,
+    "follow_landed_orders": streams.follow_landed_orders,
     "stream_duplicate_alerts": streams.landed_duplicate_alerts,
 }
 

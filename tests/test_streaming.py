@@ -3,6 +3,8 @@ with a restart from the checkpoint in between."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from vigil.operators.freshness import check_freshness
@@ -27,6 +29,16 @@ from vigil.streaming.monitors import (
 CLOCK = utc(2024, 2, 1)
 
 
+def repeat_last_batch(checkpoint: str) -> None:
+    """Take back the note that the last micro-batch is done, as if the job had
+    been stopped just before it was written."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+
+
 def waves(df, folder, n_files=2):
     first, second = df.randomSplit([0.5, 0.5], seed=11)
     return [
@@ -114,8 +126,10 @@ def test_uniqueness_monitor_counts_keys_in_the_batch_they_repeat(spark, scratch)
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{i}")
     run = StreamRun(f"{scratch}/cp", f"{scratch}/out", 1)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
-    final = monitor_uniqueness(stream, "k", CLOCK, run)
-    assert tuple(final.first()) == ("KO", 4, "k", 12)
+    for _ in range(2):  # the last batch comes again
+        final = monitor_uniqueness(stream, "k", CLOCK, run)
+        assert tuple(final.first()) == ("KO", 4, "k", 12)
+        repeat_last_batch(run.checkpoint)
     import json
 
     per_batch = sorted(

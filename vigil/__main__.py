@@ -19,7 +19,7 @@ from datetime import datetime
 
 from vigil.session import UTC, now_utc
 
-MODULES = ("approx", "checks", "definitions", "history", "landing", "shared", "streams")
+MODULES = ("approx", "checks", "declared", "definitions", "history", "landing", "publishing", "shared", "streams")
 # Helpers with a job's signature that read or expose tables rather than compute a result.
 NOT_JOBS = {"landed_stream", "expose_tables"}
 

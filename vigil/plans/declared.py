@@ -18,10 +18,16 @@ from vigil.operators.backfill import backfill_freshness, backfill_uniqueness
 from vigil.operators.freshness import FreshnessCase
 from vigil.operators.keys import CASE, KeyCase, key_digest, repeated_key_rows
 from vigil.plans.definitions import valid_active_definitions
+from vigil.plans.streams import landed_stream
 from vigil.session import reliable_checkpoint, use_utc, utc, work_dir
 from vigil.sources.history import append_results
 from vigil.sources.schemas import FRESHNESS, UNIQUENESS
 from vigil.sources.tables import read_table
+from vigil.streaming.declared import monitor_cases
+from vigil.streaming.monitors import StreamRun
+
+CLOCK = utc(2024, 2, 1)
+_EVIDENCE = (("result", "string"), ("max_date", "timestamp"), ("duplicate_keys", "long"), ("total_rows", "long"))
 
 #: Midnights of January 2024, each at the end of its day.
 MIDNIGHTS = [utc(2024, 1, 2) + timedelta(days=i) for i in range(31)]
@@ -58,6 +64,16 @@ def _cases(df: DataFrame, definitions: list[Row]) -> tuple[list, list[tuple[int,
     return list(numbers), owners, failing
 
 
+def _append(verdicts: DataFrame, definitions: list[Row], history_path: str) -> None:
+    """Append typed verdicts at ``as_of`` to the results history."""
+    spark = verdicts.sparkSession
+    names = spark.createDataFrame([(d.check_id, d.check_name) for d in definitions], "check_id string, check_name string")
+    rows = verdicts.join(F.broadcast(names), "check_id").withColumn("executed_at", F.col("as_of"))
+    # NULL evidence has no member in the JSON object.
+    rows = rows.withColumn("details", evidence_json(F.struct("max_date", "duplicate_keys", "total_rows")))
+    append_results(rows, history_path)
+
+
 def violating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(check_id, row_id, n)``: the landed rows that break each declared
     uniqueness check, with the number of rows that have the same key."""
@@ -98,9 +114,37 @@ def backfilled_history(
         verdicts = verdicts.unionByName(part.drop(CASE), allowMissingColumns=True)
     verdicts = reliable_checkpoint(verdicts)  # both appended and returned
 
-    names = spark.createDataFrame([(d.check_id, d.check_name) for d in definitions], "check_id string, check_name string")
-    rows = verdicts.join(F.broadcast(names), "check_id").withColumn("executed_at", F.col("as_of"))
-    # NULL evidence has no member in the JSON object.
-    rows = rows.withColumn("details", evidence_json(F.struct("max_date", "duplicate_keys", "total_rows")))
-    append_results(rows, history_path or work_dir(spark, "backfill_check_history"))
+    _append(verdicts, definitions, history_path or work_dir(spark, "backfill_check_history"))
     return verdicts
+
+
+def monitored_checks(
+    spark: SparkSession, tables_dir: str, as_of: datetime | None = CLOCK, out_dir: str | None = None,
+    rounds: int | None = 1, pause_seconds: float = 60, max_files: int | None = None,
+) -> DataFrame:
+    """Keep the verdicts of all declared freshness and uniqueness checks current
+    while landed rows stream in: ``(check_id, check_type, result, max_date,
+    duplicate_keys, total_rows)`` after the last of ``rounds`` rounds.
+
+    Every round appends its verdicts to the history below ``out_dir``, where the
+    stream's progress lies too. Without ``as_of``, rounds are judged by the time
+    they run at."""
+    stream = landed_stream(spark, tables_dir, max_files)
+    definitions = watching_landed_orders(spark, tables_dir, FRESHNESS, UNIQUENESS)
+    # The order of the cases identifies them in the stored counts.
+    cases, owners, failing = _cases(stream, sorted(definitions, key=lambda d: d.check_id))
+    root = out_dir or work_dir(spark, "monitor_declared_checks")
+    owning = spark.createDataFrame(owners, f"{CASE} int, check_id string, check_type string")
+    columns = ["check_id", "check_type", "result", "max_date", "duplicate_keys", "total_rows"]
+    errors = spark.createDataFrame([(d.check_id, d.check_type, ERROR) for d in failing], "check_id string, check_type string, result string")
+
+    def named(verdicts: DataFrame) -> DataFrame:
+        return verdicts.join(F.broadcast(owning), CASE).drop(CASE).unionByName(errors, allowMissingColumns=True).select(*columns)
+
+    def publish(verdicts: DataFrame, clock: datetime) -> None:
+        _append(named(verdicts).withColumn("as_of", F.lit(clock)), definitions, f"{root}/history")
+
+    if not cases:
+        return named(owning.select(CASE, *[F.lit(None).cast(t).alias(c) for c, t in _EVIDENCE]))
+    run = StreamRun(f"{root}/checkpoint", f"{root}/output")
+    return named(monitor_cases(stream, cases, run, publish, as_of, rounds, pause_seconds))

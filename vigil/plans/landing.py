@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from vigil.functions.evidence import is_json_object
 from vigil.functions.columns import KO, OK, minutes_between, rel_diff, utc_date
 from vigil.operators.consistency import check_consistency, compare_metrics
+from vigil.operators.incoming import judge_batches
 from vigil.operators.keys import profile_columns
+from vigil.operators.ranges import RANGE, count_differences, differing_ranges, range_start
 from vigil.operators.freshness import FreshnessCase, check_freshness, freshness_backfill, freshness_by, freshness_cases
 from vigil.operators.reconcile import reconcile_keys, reconcile_summary
 from vigil.operators.uniqueness import (
@@ -30,7 +32,7 @@ from vigil.operators.uniqueness import (
     uniqueness_cases,
 )
 from vigil.operators.changes import table_changes
-from vigil.session import use_utc, utc, work_dir
+from vigil.session import reliable_checkpoint, use_utc, utc, work_dir
 from vigil.sources.stores import SnapshotStore
 from vigil.sources.tables import LANDING_TABLES, read_table
 
@@ -415,3 +417,33 @@ def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name in LANDING_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+#: What a reload would mend.
+RELOADED_COLUMNS = ["customer_ref", "store_code", "amount"]
+
+
+def ranges_to_reload(spark: SparkSession, tables_dir: str, width: int = 100) -> DataFrame:
+    """Ranges of ``width`` order ids in which the source system and the latest
+    landed orders differ, with the number of orders that are missing on either
+    side or changed. Only these need another load."""
+    use_utc(spark)
+    source, landed = (read_table(spark, tables_dir, name) for name in ("source_orders", "landed_orders"))
+    latest = _latest_landed(landed, RELOADED_COLUMNS)
+    ranges = reliable_checkpoint(differing_ranges(source, latest, "order_id", RELOADED_COLUMNS, width))
+
+    def within(df: DataFrame) -> DataFrame:
+        return df.join(ranges, range_start("order_id", width) == F.col(RANGE), "left_semi")
+
+    return count_differences(within(source), _latest_landed(within(landed), RELOADED_COLUMNS), "order_id", RELOADED_COLUMNS, width)
+
+
+def incoming_batches(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Judge every load batch for order ids that it repeats or that a lower batch
+    landed. The newest batch comes after the others, as it does in daily use, and
+    is compared with their stored ids alone."""
+    landed = _landed(spark, tables_dir).select("order_id", "batch_id")
+    store = store or work_dir(spark, "landed_keys")
+    newest = landed.agg(F.max("batch_id")).first()[0]
+    earlier, last = ((landed.where(c)) for c in (F.col("batch_id") < newest, F.col("batch_id") == newest))
+    return judge_batches(earlier, "order_id", "batch_id", store).unionByName(judge_batches(last, "order_id", "batch_id", store))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import OK
+from vigil.functions.columns import OK, utc_date
+from vigil.operators.keys import columns_digest
 from vigil.plans.landing import batch_row_counts
 from vigil.session import reliable_checkpoint, use_utc
 from vigil.sources.partitions import drop_partitions, new_table, partition_values, replace_partitions
+from vigil.sources.schemas import DELETE, INSERT
 from vigil.sources.tables import read_table
 
 # Why a batch is held back, in the order they are tested.
@@ -56,3 +58,37 @@ def publish_checked_batches(
     replace_partitions(landed.join(passed.select("batch_id"), "batch_id", "left_semi").dropDuplicates(["row_id"]), published, "batch_id")
     replace_partitions(landed.join(failed, "batch_id"), held_back, "batch_id")
     return spark.table(published).select(*landed.columns)
+
+
+#: The values of an order that consumers follow.
+ORDER_VALUES = ["customer_ref", "store_code", "status", "amount", "currency", "order_ts", "payload"]
+
+
+def publish_daily_order_changes(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Publish for each load day what changed in the current orders since the load
+    day before: an INSERT for a new order, a DELETE of the old and an INSERT of the
+    new values for a changed one. A day's changes are one partition of ``table``,
+    so consumers read new days only, and publishing a day again adds nothing.
+
+    Versions are compared by digests of their values. The values themselves,
+    payloads included, are fetched only for the rows that are published."""
+    use_utc(spark)
+    landed = read_table(spark, tables_dir, "landed_orders")
+    version = F.struct("loaded_at", "row_id", columns_digest(landed, ORDER_VALUES).alias("digest"))
+    days = landed.groupBy("order_id", utc_date(F.col("loaded_at")).alias("day")).agg(F.max(version).alias("new"))
+    # An order has one row for each of its load days here.
+    days = days.withColumn("old", F.lag("new").over(Window.partitionBy("order_id").orderBy("day")))
+    changed = days.where(F.col("old").isNull() | (F.col("old.digest") != F.col("new.digest")))
+
+    def image(version: str, action: str) -> Column:
+        return F.struct(
+            F.col(version)["row_id"].alias("row_id"), F.lit(action).alias("action"), F.col("old").isNotNull().alias("is_update")
+        )
+
+    images = F.when(F.col("old").isNull(), F.array(image("new", INSERT))).otherwise(F.array(image("old", DELETE), image("new", INSERT)))
+    wanted = changed.select("day", F.inline(images))
+    found = wanted.join(landed.select("row_id", "order_id", *ORDER_VALUES), "row_id").dropDuplicates(["day", "order_id", "action"])
+    columns = ["day", "order_id", *ORDER_VALUES, "action", "is_update"]
+    table = table or new_table("order_changes")
+    replace_partitions(found.select(*columns), table, "day")
+    return spark.table(table).select(*columns)

@@ -19,9 +19,11 @@ from vigil.plans.checks import expose_tables
 from vigil.plans.definitions import read_definitions, validated_definitions
 from vigil.plans.landing import batch_row_count_verdicts
 from vigil.session import use_utc, utc, work_dir
+from vigil.sources.partitions import new_table
 from vigil.sources.schemas import CHANGE_SCHEMA, LANDED_ORDERS_SCHEMA
 from vigil.sources.tables import read_table, table_path
 from vigil.streaming.cadence import rerun_on_cadence
+from vigil.streaming.current import follow_current
 from vigil.streaming.follow import follow_changes
 from vigil.streaming.monitors import (
     StreamRun,
@@ -59,6 +61,16 @@ def follow_definition_changes(spark: SparkSession, tables_dir: str, out_dir: str
     return follow_changes(feed, read_definitions(spark, tables_dir), ["check_id"], _run(spark, "follow_definition_changes", out_dir))
 
 
+def follow_landed_orders(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, table: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Keep a table of the current version of every order up to date while landed
+    rows stream in, with the number of rows that each order has."""
+    run = _run(spark, "follow_landed_orders", out_dir)
+    stream = landed_stream(spark, tables_dir, max_files)
+    return follow_current(stream, "order_id", ["loaded_at", "row_id"], table or new_table("current_orders"), run)
+
+
 def landed_freshness_stream(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, out_dir: str | None = None) -> DataFrame:
     """Freshness of landed_orders.loaded_at (SLA 60 minutes) re-evaluated per micro-batch."""
     run = _run(spark, "monitor_freshness_stream", out_dir)
@@ -117,6 +129,7 @@ def consistency_rerun_loop(spark: SparkSession, tables_dir: str, out_dir: str |
 
 __all__ = [
     "follow_definition_changes",
+    "follow_landed_orders",
     "landed_freshness_stream",
     "landed_uniqueness_stream",
     "landed_duplicate_alerts",

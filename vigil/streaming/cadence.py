@@ -18,7 +18,7 @@ from vigil.operators.runs import schedule_minutes
 from vigil.plans.suite import evaluate_definitions
 from vigil.sources.schemas import CONSISTENCY, RESULT_SCHEMA
 from vigil.sources.stores import BatchSink
-from vigil.streaming.monitors import StreamRun, _start
+from vigil.streaming.monitors import StreamRun, _start, reading_all
 
 _CLOCK = T.StructType([T.StructField("clock", T.TimestampType())])
 
@@ -53,5 +53,5 @@ def rerun_on_cadence(arrivals: DataFrame, clock_col: str, definitions: DataFrame
             return
         verdicts.write(evaluate_definitions(spark, due, clock), batch_id)
 
-    _start(newest.writeStream.outputMode("complete").foreachBatch(each), run)
+    _start(newest.writeStream.outputMode("complete").foreachBatch(reading_all(each)), run)
     return verdicts.read(RESULT_SCHEMA)

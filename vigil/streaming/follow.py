@@ -2,7 +2,7 @@
 
 Each micro-batch merges its change rows into a per-key state (the winning
 change seen so far: highest ``seq``, INSERT before DELETE) and publishes a new
-snapshot built from the starting table and that state. Both are stored per
+snapshot: the last one, with the keys that the batch names brought up to date. Both are stored per
 batch id, built from the previous committed batch, so the final snapshot does
 not depend on how the feed was split into batches or in which order rows
 arrived, and a replayed batch leaves everything unchanged.
@@ -59,7 +59,11 @@ def follow_changes(
         state = merge_change_state(prior, changes, keys, image_cols, seq_col)
         states.write(state, batch_id)
         merged = spark.read.schema(state_schema).parquet(states.path_of(batch_id))
-        snapshots.write(materialize(initial, merged, keys), batch_id)
+        last = snapshots.latest_before(batch_id)
+        current = initial if last is None else spark.read.schema(initial.schema).parquet(snapshots.path_of(last))
+        # Only keys that this batch names can differ from the last snapshot.
+        named = changes.select(*keys).distinct()
+        snapshots.write(materialize(current, merged.join(named, list(keys), "left_semi"), keys), batch_id)
 
     _start(feed.writeStream.foreachBatch(each), run)
     last = snapshots.latest_before(1 << 62)

@@ -4,13 +4,8 @@ Each verdict covers every row seen so far (no watermark, no row dropped as
 late), so after any batch it equals the batch check over all rows so far.
 
 * Freshness keeps one streaming aggregate row (max and count).
-* Uniqueness keeps, per key, built-in aggregates from which each batch can
-  tell which keys first became duplicates in it (see
-  :func:`monitor_uniqueness`); Spark rejects two chained streaming
-  aggregations, and re-emitting every key each batch would cost the whole
-  key set per batch.
-* Duplicate alerts keep, per key, its row count and its two smallest load
-  times, and fire once, when the key's second row arrives.
+* Uniqueness and duplicate alerts keep a running count per key, and store each
+  key that repeats once, with the micro-batch in which its second row arrived.
 * Batch reconciliation keeps landed row counts per load batch.
 
 A silent source produces no micro-batch, so a stream cannot report its own
@@ -19,8 +14,11 @@ staleness: schedule the batch freshness check against the current clock too.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,12 +33,16 @@ from vigil.sources.stores import MICRO_BATCH, BatchSink
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a streaming job keeps its progress and its outputs."""
+    """Where a streaming job keeps its progress and its outputs.
+
+    A run ends once it has read what is there. With ``every``, an interval such as
+    ``"5 minutes"``, it keeps looking for new rows until it is stopped.
+    """
 
     checkpoint: str
     output: str
     max_files_per_trigger: int | None = None
-    available_now: bool = True
+    every: str | None = None
 
 
 def file_stream(
@@ -55,14 +57,35 @@ def file_stream(
     return reader.load(folder)
 
 
-def _start(query_writer, run: StreamRun):
+def _launch(query_writer, run: StreamRun):
     writer = query_writer.option("checkpointLocation", run.checkpoint)
-    writer = writer.trigger(availableNow=True) if run.available_now else writer.trigger(once=True)
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
+    writer = writer.trigger(processingTime=run.every) if run.every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _finish(*queries) -> None:
+    """Wait until all queries have ended; raises what ended one early."""
+    for query in queries:
+        query.awaitTermination()
+
+
+def reading_all(each: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``each`` for the micro-batches of a stream with state. Spark wants such a
+    batch read to its end, also when it comes again and nothing is left to store."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.count()
+            each(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+def _start(query_writer, run: StreamRun) -> None:
+    _finish(_launch(query_writer, run))
 
 
 _FRESHNESS_VERDICT = T.StructType(
@@ -90,13 +113,14 @@ def monitor_freshness(
     stream: DataFrame,
     column: str,
     sla_minutes: int,
-    as_of: datetime,
+    as_of: datetime | None,
     run: StreamRun,
     check_id: str = "stream_freshness",
     where: str | None = None,
 ) -> DataFrame:
     """Run the freshness monitor over everything available and return the
     latest cumulative verdict ``(result, max_date, sla_minutes, total_rows)``.
+    Without a fixed ``as_of``, each micro-batch is judged by the time it runs at.
 
     Each micro-batch appends one FRESHNESS row to the history sink at
     ``<output>/history`` and its typed verdict to ``<output>/verdicts``.
@@ -111,17 +135,18 @@ def monitor_freshness(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        clock = as_of or now_utc()
         verdict = batch.select(
-            freshness_verdict(F.col("max_date"), sla_floor(as_of, sla_minutes)).alias("result"),
+            freshness_verdict(F.col("max_date"), sla_floor(clock, sla_minutes)).alias("result"),
             "max_date",
             F.lit(sla_minutes).cast("long").alias("sla_minutes"),
             F.col("total_rows").cast("long").alias("total_rows"),
         )
         verdicts.write(verdict, batch_id)
         evidence = evidence_json(F.struct("max_date", "sla_minutes", "total_rows"))
-        history.write(_history_rows(verdict, check_id, check_id, FRESHNESS, evidence, as_of), batch_id)
+        history.write(_history_rows(verdict, check_id, check_id, FRESHNESS, evidence, clock), batch_id)
 
-    _start(agg.writeStream.outputMode("complete").foreachBatch(each), run)
+    _start(agg.writeStream.outputMode("complete").foreachBatch(reading_all(each)), run)
     return latest(verdicts, _FRESHNESS_VERDICT)
 
 
@@ -142,31 +167,41 @@ _UNIQUENESS_VERDICT = T.StructType(
 )
 
 
+def store_new_repeats(counts: DataFrame, keys: list[str], marks: BatchSink, batch_id: int) -> DataFrame:
+    """Store and return the ``keys`` of ``counts`` with ``n`` > 1 that no earlier
+    micro-batch stored: those that repeat for the first time. ``counts`` are the
+    running counts of the keys that changed in this one."""
+    schema = counts.select(*keys).schema
+    if not marks.is_committed(batch_id):
+        repeated = counts.where("n > 1").select(*keys)
+        known = marks.read(schema)
+        same = reduce(and_, (repeated[k].eqNullSafe(known[k]) for k in keys))
+        marks.write(repeated.join(known, same, "left_anti"), batch_id)
+    return counts.sparkSession.read.schema(schema).parquet(marks.path_of(batch_id))
+
+
 def monitor_uniqueness(
     stream: DataFrame,
     keys: str,
-    as_of: datetime,
+    as_of: datetime | None,
     run: StreamRun,
     check_id: str = "stream_uniqueness",
     where: str | None = None,
 ) -> DataFrame:
     """Run the uniqueness monitor over everything available and return the
     latest cumulative verdict ``(result, duplicate_keys, key_columns,
-    total_rows)``; one UNIQUENESS history row per micro-batch.
-
-    Built-in streaming aggregation only. Every row is tagged with its
-    micro-batch time ``T`` (``current_timestamp()`` is fixed per batch and
-    increases from batch to batch), and the state keeps per key its count
-    ``n`` with ``min(T)``, ``max(T)`` and ``sum(T)``. A key emitted in a batch
-    has ``max(T)`` equal to that batch's time, and it became a duplicate in
-    that batch exactly when ``n >= 2`` and either it first appeared in this
-    batch (``min(T) = max(T)``) or exactly one of its rows came earlier, which
-    holds if and only if ``sum(T) = min(T) + (n - 1) * max(T)``. One extra
-    group, fed by every row, carries the running row count.
+    total_rows)``; one UNIQUENESS history row per micro-batch, at ``as_of`` or the
+    time it runs at.
+
+    The stream keeps a running count per key, and each micro-batch gets the keys
+    whose count changed. Those that repeat for the first time are stored as such,
+    so a key is counted once whatever the clock does. One extra group, fed by
+    every row, carries the running row count.
     """
     spark = stream.sparkSession
     verdicts = BatchSink(spark, f"{run.output}/verdicts")
     history = BatchSink(spark, f"{run.output}/history")
+    marks = BatchSink(spark, f"{run.output}/repeated")
     rows = stream if where is None else stream.where(passes(where))
     key = key_struct(keys)
     key_type = rows.select(key.alias("k")).schema["k"].dataType
@@ -174,44 +209,26 @@ def monitor_uniqueness(
         F.struct(F.lit(0).alias("kind"), key.alias("k")),
         F.struct(F.lit(1).alias("kind"), F.lit(None).cast(key_type).alias("k")),
     )
-    tagged = rows.select(
-        F.inline(groups), F.unix_micros(F.current_timestamp()).cast("decimal(38,0)").alias("t")
-    )
-    state = tagged.groupBy("kind", "k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("t").alias("t_min"),
-        F.max("t").alias("t_max"),
-        F.sum("t").alias("t_sum"),
-    )
-    became_duplicate = (
-        (F.col("kind") == 0)
-        & (F.col("n") >= 2)
-        & (
-            (F.col("t_min") == F.col("t_max"))
-            | (F.col("t_sum") == F.col("t_min") + (F.col("n") - 1) * F.col("t_max"))
-        )
-    )
+    state = rows.select(F.inline(groups)).groupBy("kind", "k").agg(F.count(F.lit(1)).alias("n"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if not verdicts.is_committed(batch_id):
-            delta = batch.agg(
-                F.max(F.when(F.col("kind") == 1, F.col("n"))).alias("rows"),
-                F.count_if(became_duplicate).alias("dups"),
-            ).first()
+            rows = batch.where("kind = 1").agg(F.max("n")).first()[0]
+            repeated = store_new_repeats(batch.where("kind = 0"), ["k"], marks, batch_id).count()
             previous = verdicts.latest_before(batch_id)
             dups, total = 0, 0
             if previous is not None:
                 prev = spark.read.schema(_UNIQUENESS_VERDICT).parquet(verdicts.path_of(previous)).first()
                 dups, total = prev.duplicate_keys, prev.total_rows
-            dups = dups + delta.dups
-            total = total if delta.rows is None else delta.rows
+            dups = dups + repeated
+            total = total if rows is None else rows
             row = [(OK if dups == 0 else KO, dups, keys, total)]
             verdicts.write(spark.createDataFrame(row, _UNIQUENESS_VERDICT), batch_id)
         verdict = spark.read.schema(_UNIQUENESS_VERDICT).parquet(verdicts.path_of(batch_id))
         evidence = evidence_json(F.struct("duplicate_keys", "key_columns", "total_rows"))
-        history.write(_history_rows(verdict, check_id, check_id, UNIQUENESS, evidence, as_of), batch_id)
+        history.write(_history_rows(verdict, check_id, check_id, UNIQUENESS, evidence, as_of or now_utc()), batch_id)
 
-    _start(state.writeStream.outputMode("update").foreachBatch(each), run)
+    _start(state.writeStream.outputMode("update").foreachBatch(reading_all(each)), run)
     return latest(verdicts, _UNIQUENESS_VERDICT)
 
 
@@ -223,20 +240,30 @@ def monitor_history(run: StreamRun, spark: SparkSession) -> DataFrame:
 def duplicate_alerts(stream: DataFrame, key: str, ts: str, run: StreamRun) -> DataFrame:
     """Alert once per key when its second row arrives.
 
-    Each micro-batch stores, for every key in it, the number of rows and the
-    two smallest ``ts`` values (equal values counted separately). The result
-    merges them by key: ``(key, second_<ts>, n)`` for keys with at least two
-    rows. :func:`alerts` tells which micro-batch raised each.
+    A running count per key tells which keys repeat for the first time in a
+    micro-batch; :func:`alerts` reads them, each stored once, while the stream
+    goes on. Beside it, each micro-batch stores the number of rows and the two
+    smallest ``ts`` values of its keys (equal values counted separately). The
+    result merges these by key: ``(key, second_<ts>, n)`` for keys with at least
+    two rows.
     """
     spark = stream.sparkSession
     updates = BatchSink(spark, f"{run.output}/updates")
+    marks = BatchSink(spark, f"{run.output}/alerts")
     keyed = stream.select(key, F.unix_micros(F.col(ts)).alias("t"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         updates.write(_first_two(batch, key).join(counts, F.col("k").eqNullSafe(F.col(key))).drop("k"), batch_id)
 
-    _start(keyed.writeStream.outputMode("append").foreachBatch(each), run)
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        store_new_repeats(batch, [key], marks, batch_id)
+
+    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    _finish(
+        _launch(counts.writeStream.outputMode("update").foreachBatch(reading_all(alert)), replace(run, checkpoint=f"{run.checkpoint}/alerts")),
+        _launch(keyed.writeStream.outputMode("append").foreachBatch(each), replace(run, checkpoint=f"{run.checkpoint}/updates")),
+    )
     return current_duplicates(updates, keyed.schema[key], ts)
 
 
@@ -263,10 +290,7 @@ def current_duplicates(updates: BatchSink, key_field: T.StructField, ts: str) ->
 def alerts(run: StreamRun, spark: SparkSession, key_field: T.StructField) -> DataFrame:
     """The alerts raised so far: ``(key, micro_batch)``, one row per key, with
     the batch in which it reached two rows."""
-    key, rows = key_field.name, BatchSink(spark, f"{run.output}/updates").read(_updates_schema(key_field))
-    so_far = F.sum("n").over(Window.partitionBy(key).orderBy(MICRO_BATCH))
-    reached = rows.withColumn("so_far", so_far).where("so_far >= 2")
-    return reached.groupBy(key).agg(F.min(MICRO_BATCH).alias(MICRO_BATCH))
+    return BatchSink(spark, f"{run.output}/alerts").read(T.StructType([key_field])).select(key_field.name, MICRO_BATCH)
 
 
 def running_counts(stream: DataFrame, key: str, run: StreamRun) -> DataFrame:
@@ -283,7 +307,7 @@ def running_counts(stream: DataFrame, key: str, run: StreamRun) -> DataFrame:
     def each(batch: DataFrame, batch_id: int) -> None:
         updates.write(batch.select(key, F.col("n").cast("long").alias("n")), batch_id)
 
-    _start(counts.writeStream.outputMode("update").foreachBatch(each), run)
+    _start(counts.writeStream.outputMode("update").foreachBatch(reading_all(each)), run)
     rows = updates.read(schema)
     newest = rows.groupBy(key).agg(F.max(F.struct(MICRO_BATCH, "n")).alias("w"))
     return newest.select(key, F.col("w.n").alias("n"))
@@ -298,11 +322,10 @@ def monitor_stream(stream: DataFrame, definition, run: StreamRun, as_of: datetim
     queries and has no incremental form: run it in batch on a cadence.
     """
     d = definition.asDict() if hasattr(definition, "asDict") else dict(definition)
-    clock = as_of or now_utc()
     if d["check_type"] == FRESHNESS:
         return monitor_freshness(
-            stream, d["columns_key"], int(d["reference_value"]), clock, run, d["check_id"], d.get("where_clause")
+            stream, d["columns_key"], int(d["reference_value"]), as_of, run, d["check_id"], d.get("where_clause")
         )
     if d["check_type"] == UNIQUENESS:
-        return monitor_uniqueness(stream, d["columns_key"], clock, run, d["check_id"], d.get("where_clause"))
+        return monitor_uniqueness(stream, d["columns_key"], as_of, run, d["check_id"], d.get("where_clause"))
     raise ValueError(f"check type {d['check_type']!r} cannot be monitored on a stream")
