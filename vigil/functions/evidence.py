@@ -7,6 +7,8 @@ case-insensitively and map the old names to the current ones.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,17 +28,38 @@ _STRICT = {
     "allowUnquotedFieldNames": "false",
     "allowUnquotedControlChars": "false",
     "allowComments": "false",
+    "maxNestingDepth": str((1 << 31) - 1),
 }
 
+#: Texts below this length are within all the parser's limits.
+_SHORT = 1000
+
+
+def _shortened(text: Column) -> Column:
+    """``text`` with long runs of digits, spaces and other characters cut short. It
+    is JSON exactly when ``text`` is, and its numbers and names are within the
+    parser's limits."""
+    text = F.regexp_replace(text, r"([0-9]{40})[0-9]+", "$1")
+    text = F.regexp_replace(text, r" {2,}", " ")
+    # Outside of a string no valid run is as long.
+    return F.regexp_replace(text, r'([^"\\,:{}\[\]\x00-\x1f]{9})[^"\\,:{}\[\]\x00-\x1f]{191,}', "$1")
+
+
+#: The name of a member that no text can foresee.
+_GUARD = secrets.token_hex(16)
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object (RFC 8259); false for NULL.
 
-    The parser stops at the end of the first value. As a member of another
-    object, with a member after it, the text has to end where its value does.
+    The parser stops at the end of the first value. So the text becomes the first
+    of two objects in a list: it has to end where its value does for the second to
+    be found there.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":1}')), "map<string,string>", _STRICT)
-    whole = (F.size(wrapped) == 2) & F.get(F.map_values(wrapped), F.lit(1)).eqNullSafe("1")
+    small = F.when(F.length(text) < _SHORT, text).otherwise(_shortened(text))
+    both = F.concat(F.lit("["), small, F.lit(f',{{"{_GUARD}":1}}]'))
+    found = F.from_json(both, f"array<struct<`{_GUARD}`: int>>", _STRICT)
+    whole = F.array_position(found[_GUARD], 1) == 2
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
 
 

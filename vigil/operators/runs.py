@@ -36,8 +36,10 @@ def normalize_details(history: DataFrame) -> DataFrame:
     total_rows, duplicate_keys, key_columns, error)``; absent keys, JSON nulls
     and details that are not a JSON object give NULL.
     """
-    m = details_map(F.col("details"))
-    return history.select(
+    m = F.col("__evidence")
+    # A step of its own, so that each text is parsed once for all columns.
+    parsed = history.withColumn("__evidence", details_map(F.col("details")))
+    return parsed.select(
         "check_id",
         "check_type",
         "result",
