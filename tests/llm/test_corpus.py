@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -306,13 +307,50 @@ def test_rare_pairs_count_for_the_classes(spark, monkeypatch):
     rows = [(" ".join(rnd.choice("the cat sat on a red mat and then ran off".split()) for _ in range(80)),) for _ in range(20)]
     texts = spark.createDataFrame(rows, "text string")
     monkeypatch.setattr(language_model, "ROUNDS", 0)
-    whole = language_model.fit_language_model(texts, jobs.tokenizer_file())
+    whole, none = language_model.fit_language_model(texts, jobs.tokenizer_file())
     monkeypatch.setattr(language_model, "MAX_PAIRS", 20)
-    capped = language_model.fit_language_model(texts, jobs.tokenizer_file())
+    capped, others = language_model.fit_language_model(texts, jobs.tokenizer_file())
     assert 0 < len(capped.pairs) <= 20 < len(whole.pairs)
     for name in ("classes", "after", "prior", "shares"):
         assert (getattr(capped, name) == getattr(whole, name)).all(), name
-    assert not whole.rest.any() and capped.rest.sum() == whole.counts.sum() - capped.counts.sum()
+    assert none.isEmpty() and others.count() == len(whole.pairs) - len(capped.pairs)
+
+
+def test_scores_do_not_depend_on_what_counts_as_frequent(odd, monkeypatch):
+    from vigil.llm import language_model
+
+    def scores():
+        rows = language_model.language_scores(odd, F.col("doc_id") % 7 != 2, jobs.tokenizer_file()).collect()
+        return sorted((str(r.doc_id), r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows)
+
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    whole = scores()
+    monkeypatch.setattr(language_model, "MAX_PAIRS", 30)
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_WORDS", 10)
+    assert scores() == whole
+
+
+def test_base_scores_equal_those_of_all_words_counted_at_once(odd):
+    from vigil.llm.language_model import language_scores
+
+    def tokens(text):
+        return [*(text or "").encode().lower().split(), None]
+
+    rows = odd.collect()
+    counts = Counter(t for r in rows if r.doc_id is not None and r.doc_id % 7 != 2 for t in tokens(r.text))
+    total, unit = sum(counts.values()), sum(counts.values()) + len(counts) + 1
+    expected = sorted(
+        (str(r.doc_id), len(tokens(r.text)), sum(t in counts for t in tokens(r.text)), total,
+         round(sum(math.log10((counts[t] + 1) / unit) for t in tokens(r.text)), 4)) for r in rows
+    )
+    found = language_scores(odd, F.col("doc_id") % 7 != 2, jobs.tokenizer_file()).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == expected
+
+
+def test_no_texts_to_score(empty):
+    from vigil.llm.language_model import language_scores
+
+    assert language_scores(empty, F.lit(True), jobs.tokenizer_file()).collect() == []
 
 
 def test_language_scores_of_odd_rows(odd):
