@@ -260,6 +260,14 @@ def test_toxic_texts_score_higher(spark, odd):
     assert toxicity(odd, weights).where("score BETWEEN 0 AND 1").count() == odd.count()
 
 
+def test_small_documents_are_used_again_where_a_large_one_does_not_fit(spark):
+    rows = [(0, 1000, ["a"], 5), *[(i, 10, ["a"], i) for i in range(1, 41)], (50, 0, ["a"], 1), (51, 7, None, 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>, order long")
+    taken = {r.doc_id: r.copies for r in mixing.mix(documents, {"a": 700}).collect()}
+    assert taken[0] == 0 and taken[51] == 0 and sum(10 * taken[i] for i in range(1, 41)) == 700
+    assert max(taken.values()) == 2
+
+
 def test_attention_gradient():
     rng = np.random.default_rng(0)
     vector = attention.initial().astype(np.float64) + 0.05 * rng.normal(size=len(attention.initial()))

@@ -99,14 +99,20 @@ def route(
             room[i ^ 1] += flow
 
 
-def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """In seeded order, one more use of each document that still fits."""
-    rows = rows.sort_values(["order", "doc_id", "size"])
-    left, more = int(rows["left"].iloc[0]), []
-    for size in rows["size"]:
-        more.append(size <= left)
-        left -= size * more[-1]
-    return rows.assign(copies=rows["copies"] + more)[["doc_id", "order", "size", "pattern", "copies"]]
+def _filled(repeats: int):
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        """In seeded order, one more use of each document that still fits, and then
+        further ones, up to ``repeats`` in all."""
+        rows = rows.sort_values(["order", "doc_id", "size"])
+        left, sizes, copies = int(rows["left"].iloc[0]), rows["size"].tolist(), rows["copies"].tolist()
+        for uses in range(copies[0] + 1, repeats + 1):
+            for i, size in enumerate(sizes):
+                if size <= left and copies[i] == uses - 1:
+                    copies[i] = uses
+                    left -= size
+        return rows.assign(copies=copies)[["doc_id", "order", "size", "pattern", "copies"]]
+
+    return fill
 
 
 def mix(documents: DataFrame, quotas: Mapping[str | None, float], repeats: int = 2) -> DataFrame:
@@ -143,6 +149,6 @@ def mix(documents: DataFrame, quotas: Mapping[str | None, float], repeats: int =
         "doc_id", "order", "size", "pattern", (F.col("rounds") + below.cast("int")).alias("copies")
     )
     edge = placed.where("bin = edge").select("doc_id", "size", "pattern", "order", "left", F.col("rounds").alias("copies"))
-    filled = edge.groupBy("pattern").applyInPandas(_fill, whole.schema)
+    filled = edge.groupBy("pattern").applyInPandas(_filled(repeats), whole.schema)
     sources = F.from_json("pattern", "s array<string>")["s"]
     return whole.unionByName(filled).select("doc_id", "order", "size", sources.alias("sources"), "copies")
