@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.definitions import validate_definitions, load_definitions
+from vigil.operators.due import due_checks
 from vigil.operators.feed import usable_changes
-from vigil.plans.definitions import read_definitions, read_feed, synced
+from vigil.plans.definitions import read_definitions, read_feed, synced, valid_active_definitions
 from vigil.plans.suite import evaluate_definitions, run_suite, summarize
 from vigil.session import use_utc, utc, work_dir
-from vigil.sources.schemas import DEFINITION_SCHEMA
+from vigil.sources.schemas import DEFINITION_SCHEMA, RESULT_SCHEMA
 from vigil.sources.stores import SnapshotStore
-from vigil.sources.tables import LANDING_TABLES, register_folder
+from vigil.sources.tables import LANDING_TABLES, register_folder, table_path
 
 CLOCK = utc(2024, 2, 1)
 
@@ -42,6 +43,16 @@ def run_check_suite(spark: SparkSession, tables_dir: str, as_of: datetime = CLOC
     return run_suite(spark, read_definitions(spark, tables_dir), history, as_of)
 
 
+def run_due_checks(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, history_path: str | None = None) -> DataFrame:
+    """Evaluate the valid, active checks that are due at ``as_of`` by their schedule
+    and the stored verdicts, and append theirs to the results history."""
+    use_utc(spark)
+    expose_tables(spark, tables_dir)
+    stored = spark.read.schema(RESULT_SCHEMA).parquet(table_path(tables_dir, "check_runs"))
+    due = due_checks(valid_active_definitions(spark, tables_dir), stored, as_of)
+    return run_suite(spark, due.drop("reason"), history_path or work_dir(spark, "run_due_checks"), as_of)
+
+
 def deploy_and_run_checks(spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, out_dir: str | None = None) -> DataFrame:
     """The whole control cycle: apply the change feed to the declared checks,
     store the result as the new definitions snapshot, evaluate every active check
