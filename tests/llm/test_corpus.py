@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigil.llm import arrays, attention, decontamination, jobs, main_text, mixing
 from vigil.llm.line_dedup import kept_text, repeated_lines
 from vigil.llm.near_duplicates import near_duplicates
-from vigil.llm.spot_signatures import fingerprint, likeness, spot_signatures, with_next
+from vigil.llm.spot_signatures import fingerprint, likeness, similar_sets, spot_signatures, with_next
 from vigil.llm.token_shards import WaveletMatrix, encode_corpus, pack
 from vigil.llm.toxicity import fit_toxicity, toxicity
 
@@ -209,12 +209,36 @@ def test_main_text_without_furniture(spark):
         ("<article><p>Text</article><div class=comments><article><p>A longer comment</article></div>", ["Text"]),
         ("<div><p>A text without a mark</div><div class=related><article>Teaser</article></div>", ["A text without a mark"]),
         ("<div><p>Text</div><form><p>Name</form>", ["Text"]),
+        ("<article><h2 id='related-work'>Related work</h2><p>a</article>", ["Related work", "a"]),
+        ("<article><section id='search-algorithms'><p>a</section><section id='social-history'>b</section></article>", ["a", "b"]),
+        ("<div><p id='share-price'>a</p><p class='comment-list'>c</p></div>", ["a"]),
+        ("<article><div class=header><h1>Title</h1></div><div class='related-posts'>x</div></article>", ["Title"]),
+        ("<article><table><tr><td>a</td><td>b</td></tr><tr><th>c<td>d</table></article>", ["a b", "c d"]),
     ],
 )
 def test_wrappers_of_the_article_are_not_furniture(page, want):
     assert [b.text for b in main_text.blocks(page)] == want
 
 
+def test_site_decides_where_no_mark_tells_template_from_content(spark):
+    """No tag or name here says which branch holds the article."""
+    page = (
+        "<body><div class=a1><a>Home</a> <a>About us</a></div><div class=b2><h1>Title {0}</h1><p>First part of {0}"
+        "<p>Second part of {0}</div><div class=c3><p>All rights reserved</p><p>Made with care</p></div>"
+    )
+    rows = [(i, "http://plain.example/", page.format(i)) for i in range(12)]
+    # Too few pages to tell: all of their text stays.
+    rows += [(i, "http://small.example/", page.format(i)) for i in range(20, 22)]
+    got = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    own = {i: f"Title {i}\n\nFirst part of {i}\n\nSecond part of {i}" for i in [*range(12), 20, 21]}
+    whole = {i: f"Home About us\n\n{own[i]}\n\nAll rights reserved\n\nMade with care" for i in (20, 21)}
+    assert {r.page_id: r.text for r in got} == own | whole
+
+
+def test_main_text_of_no_pages(spark):
+    assert main_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
+
+
 def test_copies_of_a_page_are_not_a_template(spark):
     page = "<head><title>{}</title></head><div class=x><p>{}</div>"
     rows = [(i, "http://copies.example/", page.format(i, "An article" if i < 4 else "Another one")) for i in range(5)]
@@ -230,14 +254,37 @@ def test_next_text_and_likeness(spark, odd):
     texts = {r.doc_id: r.text for r in rows.collect()}
     order = sorted(texts, reverse=True)
     follows = dict(zip(order, order[1:] + order[:1]))
-    for r in with_next(rows, 4).collect():
-        assert r.next_text == texts[follows[r.doc_id]]
+    for parts in (1, 4, 30, 700):
+        found = with_next(rows, parts).collect()
+        assert {r.doc_id: r.next_text for r in found} == {i: texts[follows[i]] for i in texts} and len(found) == len(texts)
     pair = spark.createDataFrame([("the big cat sat down", "the big cat sat down"), ("", None), ("a", "")], "a string, b string")
     sets = pair.select(spot_signatures(F.col("a")).alias("a"), spot_signatures(F.col("b")).alias("b"))
     got = sets.select(likeness(F.col("a"), F.col("b")), fingerprint(F.col("a")) == fingerprint(F.col("b"))).collect()
     assert [tuple(r) for r in got] == [(1.0, True), (1.0, True), (0.0, False)]
 
 
+@pytest.mark.parametrize("limit", [0.3, 0.5, 0.75, 1.0])
+def test_similar_sets_equal_brute_force(spark, limit):
+    rnd = random.Random(11)
+    sets = {0: [], 1: [5], 2: [5], 3: [5, 6], 4: [5, 6, 7, 8]}
+    for i in range(10, 160):
+        # Most hold a passage that many share; some are edited copies of others.
+        base = set(sets[rnd.randrange(10, i)]) if i > 20 and i % 3 == 0 else set(range(100, 100 + rnd.randrange(2, 12)))
+        sets[i] = sorted(base | {rnd.randrange(10_000) for _ in range(rnd.randrange(8))})
+    first = {}
+    for i, s in sets.items():
+        first.setdefault(tuple(s), i)
+    want = {}
+    for x, a in first.items():
+        for y, b in first.items():
+            shared = len(set(x) & set(y))
+            if a < b and x and y and shared / (len(x) + len(y) - shared) >= limit:
+                want[a, b] = pytest.approx(shared / (len(x) + len(y) - shared))
+    rows = [*sets.items(), (None, [5, 6]), (3, [5, 6])]
+    found = similar_sets(spark.createDataFrame(rows, "id long, signatures array<long>"), limit).collect()
+    assert {(r.a, r.b): r.likeness for r in found} == want and len(found) == len(want)
+
+
 def test_long_runs_of_common_words_have_signatures(spark):
     run = spark.range(1).select(F.concat(F.repeat(F.lit("the of "), 200_000), F.lit("big black cat")).alias("t"))
     same = spark.range(1).select(F.lit("the big black cat").alias("t"))

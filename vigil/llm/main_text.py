@@ -16,6 +16,7 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,8 +29,8 @@ from vigil.llm.tables import stored
 CONTENT_WEIGHT, MIN_IMPORTANCE = 0.9, 0.35
 #: Pages with a branch, from which on their host can tell template from content.
 MIN_PAGES = 5
-#: Hosts with template blocks that are sent to every task; more are joined.
-MAX_BROADCAST_HOSTS = 50_000
+#: Bytes of template blocks that are sent to every task; more are joined.
+MAX_BROADCAST_BYTES = 32 << 20
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -46,6 +47,11 @@ HIDDEN_WORDS = frozenset(
     "notice notification pagination popup promo related replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that names of furniture have beside the listed ones, as in "comment-list".
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons column container content fixed form global group inner item items left link "
+    "links list main mobile outer page panel posts primary right row secondary section site sticky top wrap wrapper".split()
+)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|textarea|title|iframe|svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
@@ -56,6 +62,18 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+@lru_cache(maxsize=1 << 14)
+def furniture_words(names: str) -> frozenset[str]:
+    """The listed words of those class, id and role names that have only listed and
+    layout words: "top-menu" is a menu, but "share-price" and "related-work" are topics."""
+    found = set[str]()
+    for name in names.split():
+        words = set(re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        if words <= HIDDEN_WORDS | LAYOUT_WORDS:
+            found |= words & HIDDEN_WORDS
+    return frozenset(found)
+
+
 class Block(NamedTuple):
     path: str
     text: str
@@ -126,6 +144,8 @@ def blocks(page: str) -> list[Block]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
+        if tag in ("td", "th"):
+            text.append(" ")  # cells of a row are apart
         if m[2]:
             if any(e.tag == tag for e in stack):
                 flush()
@@ -137,8 +157,10 @@ def blocks(page: str) -> list[Block]:
                 text.append(" ")
             continue
         names = " ".join(filter(None, (n for groups in _NAMES.findall(m[4]) for n in groups))) if m[4] else ""
-        words = frozenset(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
         top = stack[-1]
+        words = furniture_words(names)
+        if top.landmark:
+            words -= {"header"}  # an article's own, with its title
         furniture = tag == "form" or tag not in ("html", "body", "article", "main") and not words.isdisjoint(HIDDEN_WORDS)
         hides = tag in HIDDEN
         hides |= tag == "header" and not top.landmark
@@ -238,11 +260,15 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Blocks are joined by an empty line; white space within a block becomes one
     space. NULL and empty pages, and pages without content, have an empty text.
     Pages whose URL has no host are judged together. Paragraphs and headings
-    directly in a marked article are never taken for a template.
+    directly in a marked article are never taken for a template. A host with fewer
+    than ``MIN_PAGES`` different pages keeps its template text, since nothing tells
+    it from content there.
     """
     pages = pages.select("page_id", "url", "html")
     template = stored(template_blocks(pages), "templates")
-    if template.count() <= MAX_BROADCAST_HOSTS:
+    # Eight bytes a block, and some hundred for each host.
+    size = template.agg(F.sum(8 * F.size("blocks") + F.length("host") + 100)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
         template = F.broadcast(template)
     marked = pages.withColumn("host", host()).join(template, "host", "left")
     return marked.select("page_id", "url", "html", "blocks").mapInArrow(_texts, "page_id long, url string, text string")

@@ -21,6 +21,7 @@ loses no pair).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,9 @@ MAX_DISTANCE = 27
 #: One differing symbol is allowed in each of these chunks.
 CHUNKS = np.array_split(np.arange(SYMBOLS), (MAX_DISTANCE + 1) // 2)
 
+#: Ratio between classes of set sizes that are compared with each other.
+SIZE_STEP = 1.03
+
 _U = np.uint64
 
 
@@ -238,9 +242,21 @@ def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _size_class(n: Column) -> Column:
+    """Sizes that differ by about ``SIZE_STEP`` have the same class."""
+    return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+
+
 def _still_apart(members: DataFrame, group: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a rare shingle but no component. For each shingle the
-    members of the most common component are compared with the others only."""
+    """Pairs that share a rare shingle but no component.
+
+    If that is the first shared shingle of two sets, they share at most ``rest``
+    shingles, which bounds the sizes that a similar set can have. The larger set
+    of a pair looks for the smaller one by shingle and size class, so sets around a
+    common passage that is too short to link them never meet. For each shingle the
+    members of the most common component are compared with the others only.
+    """
+    percent = round(100 * threshold)
     component = F.coalesce("component", "node").alias("component")
     placed = stored(members.join(group, "node", "left").select(*members.columns, component), "placed")
     split = (
@@ -248,10 +264,19 @@ def _still_apart(members: DataFrame, group: DataFrame, threshold: float) -> Data
         .groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("key", F.col("most.component").alias("common"))
     )
-    others = placed.join(split, "key").where("component != common").select(
-        "key", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"), F.col("rest").alias("rx")
+    placed = placed.join(split, "key").withColumn("in_common", F.col("component") == F.col("common")).drop("common")
+    smaller = placed.withColumn("size_class", _size_class(F.col("n_shingles")))
+    least = F.ceil(F.col("n_shingles") * percent / 100)
+    most = F.least("n_shingles", F.floor(F.col("rest") * (100 + percent) / percent) - F.col("n_shingles"))
+    larger = placed.where(least <= most).select(
+        "key", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"),
+        F.col("rest").alias("rx"), "in_common", F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size_class"),
+    )
+    facing = F.when(F.col("in_common"), F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))
+    larger = larger.withColumn("in_common", F.explode(facing))
+    shared = F.least("rest", "rx")
+    near = shared * 100 >= (F.col("n_shingles") + F.col("nx") - shared) * percent
+    pairs = larger.join(smaller, ["key", "size_class", "in_common"]).where(
+        (F.col("component") != F.col("cx")) & (F.col("n_shingles") <= F.col("nx")) & near
     )
-    most = F.least("rest", "rx")  # shared shingles, if this is the first one
-    near = most * 100 >= (F.col("n_shingles") + F.col("nx") - most) * round(100 * threshold)
-    pairs = others.join(placed, "key").where((F.col("component") != F.col("cx")) & near)
     return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()

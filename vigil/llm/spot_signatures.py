@@ -11,9 +11,13 @@ Everything here is a Spark expression.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.tables import stored
+
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
@@ -65,6 +69,65 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     )
 
 
+def similar_sets(sets: DataFrame, at_least: float) -> DataFrame:
+    """Pairs ``(a, b, likeness)`` of different sets in ``sets`` (``id``,
+    ``signatures``) with a likeness of at least ``at_least``, which is above 0.
+
+    Sets are partitioned by length, so that a set finds all similar ones of at most
+    its own length in its partition and the one below. There, two similar sets
+    share one of their rarest signatures: all but the last ``at_least`` of a set.
+    Only pairs that do so, at places that leave enough signatures to share, are
+    compared. Rows with equal sets are one set, named by the smallest ``id``.
+    Empty sets and rows without an ``id`` have no pairs.
+    """
+    if not 0 < at_least <= 1:
+        raise ValueError("the likeness has to be above 0 and at most 1")
+    full = sets.where("id IS NOT NULL AND size(signatures) > 0").groupBy("signatures").agg(F.min("id").alias("id"))
+    full = stored(full, "signature-sets")
+    each = full.select("id", F.size("signatures").alias("n"), F.explode("signatures").alias("signature"))
+    # Merged, not broadcast: the signatures grow with the texts.
+    common = each.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).hint("merge")
+    ranked = each.join(common, "signature").groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "signature"))).alias("ranked")
+    )
+    placed = ranked.select("id", "n", F.posexplode("ranked").alias("place", "at")).where("at.sets > 1")
+    # Rounding must not lose a pair at the limit.
+    limit = at_least - 1e-9
+    rest = F.col("n") - F.col("place")
+    length = F.floor(F.log("n") / -math.log(min(limit, 0.99))).cast("int")
+    index = placed.where(rest >= limit * F.col("n")).select(
+        F.col("at.signature").alias("signature"), "id", "n", rest.alias("rest"), length.alias("length")
+    )
+    larger = index.select(
+        "signature", F.col("id").alias("other"), F.col("n").alias("m"), F.col("rest").alias("left"),
+        F.explode(F.array(F.col("length"), F.col("length") - 1)).alias("length"),
+    )
+    smaller_first = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & (F.col("id") < F.col("other"))
+    shared = F.least("rest", "left")
+    pairs = index.join(larger, ["signature", "length"]).where(
+        smaller_first & (shared >= limit * (F.col("n") + F.col("m") - shared))
+    )
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    both = pairs.join(full.select(F.col("id").alias("a"), F.col("signatures").alias("x")), "a").join(
+        full.select(F.col("id").alias("b"), F.col("signatures").alias("y")), "b"
+    )
+    found = both.select("a", "b", likeness(F.col("x"), F.col("y"), limit).alias("likeness"))
+    return found.where(F.col("likeness") >= limit)
+
+
+def _number_below(cuts: list[int], value: Column) -> Column:
+    """How many of the sorted ``cuts`` are below ``value``: counted in runs of
+    cuts first, then within one run."""
+    if not cuts:
+        return F.lit(0)
+    size = math.isqrt(len(cuts)) + 1
+    runs = [cuts[i : i + size] for i in range(0, len(cuts), size)]
+    literal = "array({})".format(", ".join("array({})".format(", ".join(f"{cut}L" for cut in run)) for run in runs))
+    whole = F.size(F.filter(F.expr(literal), lambda run: F.element_at(run, -1) < value))
+    last = F.size(F.filter(F.coalesce(F.get(F.expr(literal), whole), F.array().cast("array<bigint>")), lambda cut: cut < value))
+    return whole * size + last
+
+
 def with_next(documents: DataFrame, parts: int | None = None) -> DataFrame:
     """``documents`` (``doc_id``, ``text``) with ``next_text``, the text of the
     next row by descending ``doc_id``; the last row is followed by the first.
@@ -75,19 +138,11 @@ def with_next(documents: DataFrame, parts: int | None = None) -> DataFrame:
     no next text and are nobody's next.
     """
     spark = documents.sparkSession
-    parts = min(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), 500)
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     quantiles = [i / parts for i in range(1, parts)] or [0.5]
     cuts = sorted({*(numbered.agg(F.percentile_approx("doc_id", quantiles, 100 * parts)).first()[0] or ())})
-
-    def part(lo: int, hi: int) -> Column:
-        """The number of cuts below the id, by binary search."""
-        if lo == hi:
-            return F.lit(lo)
-        middle = (lo + hi) // 2
-        return F.when(F.col("doc_id") <= cuts[middle], part(lo, middle)).otherwise(part(middle + 1, hi))
-
-    rows = numbered.withColumn("part", part(0, len(cuts)))
+    rows = numbered.withColumn("part", _number_below(cuts, F.col("doc_id")))
     tops = sorted((r.part, r.top) for r in rows.groupBy("part").agg(F.max("doc_id").alias("top")).collect())
     # The first row of each range also ends the range above it; the very first
     # row ends the lowest one.
