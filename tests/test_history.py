@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vigil.functions.evidence import current_names
 from vigil.functions.windows import CARRIED, SEGMENT, segmented
 from vigil.operators import runs as R
-from vigil.sources.schemas import RESULT_SCHEMA
+from vigil.plans.history import migrated_history
+from vigil.sources.partitions import new_table
+from vigil.sources.schemas import RESULT_COLUMNS, RESULT_SCHEMA
 
 
 def made_up_history(spark, n=600, seed=3):
@@ -117,3 +123,61 @@ def test_only_whole_json_objects_are_valid(spark):
     bad = ['', 'null', '[1]', '{"a": 5', '{"a": 5} junk', '{} {}', '{},"c":{}', "{'a': 1}", '{a: 1}', '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}', None]
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+OLD_NAMES = {
+    "NUM_DUPLICADOS": "duplicate_keys", "CLAVES": "key_columns", "MAX_DATE": "max_date", "SLA_MINUTES": "sla_minutes",
+    "TOTAL_ROWS": "total_rows",
+}
+
+
+def in_todays_form(details):
+    """The evidence as a comparable value, renamed by plain Python."""
+    try:
+        found = json.loads(details)
+    except (TypeError, ValueError):
+        return details
+    if not isinstance(found, dict):
+        return details
+    metric = {"SOURCE_VALUE", "TARGET_VALUE", "REL_DIFF"}
+    renamed = {
+        (n if isinstance(v, dict) else OLD_NAMES.get(n, n)): (
+            {k.lower() if k in metric else k: x for k, x in v.items()} if isinstance(v, dict) else v
+        )
+        for n, v in found.items()
+    }
+    return json.dumps(renamed, sort_keys=True)
+
+
+def test_evidence_in_current_names(spark):
+    """All texts are made up for the test."""
+    texts = [
+        None, "", "no JSON", "[1]", '"MAX_DATE"', "{}", '{"MAX_DATE": null, "x": "MAX_DATE"}', '{"TOTAL_ROWS": 1} x',
+        '{"MAX_DATE": {"SOURCE_VALUE": 1.50, "MAX_DATE": 2, "deep": {"REL_DIFF": 1}}, "REL_DIFF": 0.1, "CLAVES": "a, \\"b\\""}',
+        '{"n \\"q\\"": {"TARGET_VALUE": "1", "t": true}, "NUM_DUPLICADOS": 12345678901234567890, "TOTAL_ROWS": [{"TOTAL_ROWS": 1}]}',
+        r'{"\u0054OTAL_ROWS": 5, "e": {}}', '{"total_rows": 1,  "a":"kept as it is"}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", "t", current_names(F.col("t")).alias("now"))
+    for r in rows.collect():
+        assert in_todays_form(r.now) == in_todays_form(r.t), r
+        assert not r.now or '"CLAVES":' not in r.now
+    assert {r.i: r.now for r in rows.collect()}[11] == texts[11]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_migrated_history_equals_plain_python(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    names = {}
+    for r in spark.read.parquet(f"{tables}/check_definitions.parquet").select("check_id", "check_name").collect():
+        names.setdefault(r.check_id, set()).update({r.check_name} - {None})
+    stored = {tuple(r) for t in ("check_runs", "suite_results") for r in spark.read.parquet(f"{tables}/{t}.parquet").select(*RESULT_COLUMNS).collect()}
+    want = Counter()
+    for check, name, kind, result, details, at in stored:
+        if name == f"TASK_{check}" and len(names.get(check, ())) == 1:
+            name = min(names[check])
+        want[check, name, kind, result, in_todays_form(details), at, at.date()] += 1
+    table = new_table("migrated")
+    for _ in range(2):
+        found = migrated_history(spark, tables, table).collect()
+        assert Counter((*r[:4], in_todays_form(r.details), *r[5:]) for r in found) == want
+    assert not any('"MAX_DATE":' in (r.details or "").replace(" ", "") for r in found)

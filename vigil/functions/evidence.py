@@ -7,10 +7,14 @@ case-insensitively and map the old names to the current ones.
 
 from __future__ import annotations
 
+import json
+import re
 import secrets
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Older evidence key names and the current names they map to.
 LEGACY_KEYS = {"num_duplicados": "duplicate_keys", "claves": "key_columns"}
@@ -72,6 +76,50 @@ def field(m: Column, name: str) -> Column:
     return F.get(hits, 0)["value"]
 
 
+#: Older names of an evidence object's own members, and of those of each metric.
+_OLD_MEMBERS = {"MAX_DATE": "max_date", "SLA_MINUTES": "sla_minutes", "TOTAL_ROWS": "total_rows"} | {
+    old.upper(): new for old, new in LEGACY_KEYS.items()
+}
+_OLD_METRIC_MEMBERS = {"SOURCE_VALUE": "source_value", "TARGET_VALUE": "target_value", "REL_DIFF": "rel_diff"}
+#: A string, with a colon behind it if it is a member's name, or a bracket.
+_JSON_TOKEN = re.compile(r'''("(?:[^"\\]++|\\.)*+")(?=\s*(?:(:)\s*(\{)?)?)|[\[\]{}]''', re.DOTALL)
+
+
+def _with_current_names(text: str) -> str:
+    """A JSON object with its older names replaced and nothing else touched."""
+    inside, kept, at = "", [], 0
+    for token in _JSON_TOKEN.finditer(text):
+        string, names, holds_object = token.groups()
+        if string is None:
+            inside = inside + token[0] if token[0] in "[{" else inside[:-1]
+        elif names and inside in ("{", "{{"):
+            # Members of the whole that hold an object are metrics, and keep their name.
+            older = _OLD_METRIC_MEMBERS if inside == "{{" else {} if holds_object else _OLD_MEMBERS
+            if new := older.get(json.loads(string)):
+                kept += [text[at : token.start()], f'"{new}"']
+                at = token.end()
+    return "".join(kept) + text[at:]
+
+
+@F.pandas_udf(StringType())
+def _current_names(texts: pd.Series) -> pd.Series:
+    return texts.map(_with_current_names, na_action="ignore")
+
+
+def current_names(details: Column) -> Column:
+    """Evidence with the current member names in place of the older upper-case ones.
+
+    Members that hold an object are metrics: they keep their name, and the names
+    inside them change. All else stays as it is, character by character, and so do
+    texts that aren't a JSON object. Only texts that may hold an older name leave the
+    JVM: its functions can rename members, but write numbers anew.
+    """
+    # An escaped letter may be part of an older name.
+    older = "|".join([*_OLD_MEMBERS, *_OLD_METRIC_MEMBERS])
+    concerned = details.rlike(rf'"(?:{older})"|\\u') & is_json_object(details)
+    return F.coalesce(_current_names(F.when(concerned, details)), details)
+
+
 def as_long(text: Column) -> Column:
     return F.trim(text).try_cast("decimal(38,0)").try_cast("long")
 

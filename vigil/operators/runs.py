@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import ERROR, KO, OK, minutes_between, severity, utc_date
-from vigil.functions.evidence import as_instant, as_long, details_map, field
+from vigil.functions.evidence import as_instant, as_long, current_names, details_map, field
 from vigil.functions.windows import CARRIED, SEGMENT, segmented
 from vigil.sources.schemas import CONSISTENCY, FRESHNESS, RESULT_COLUMNS
 
@@ -29,6 +29,25 @@ def distinct_runs(history: DataFrame) -> DataFrame:
     return history.select(*RESULT_COLUMNS).distinct()
 
 
+def in_current_form(history: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Verdict rows as runs write them today, verbatim repeats counted once.
+
+    Evidence gets the current member names. Older runs stored ``TASK_<check_id>``
+    as the name of a check; it becomes the name in ``definitions`` where all rows of
+    that id agree on one. Definitions without a name say nothing about it.
+    """
+    names = definitions.where("check_name IS NOT NULL").groupBy(F.col("check_id").alias("id")).agg(
+        F.min("check_name").alias("name"), F.max("check_name").alias("last_name")
+    )
+    names = names.where("name = last_name").select(F.concat(F.lit("TASK_"), "id").alias("task"), "id", "name")
+    runs = distinct_runs(history)
+    of_task = (runs["check_name"] == names["task"]) & (runs["check_id"] == names["id"])
+    return runs.join(names, of_task, "left").select(
+        "check_id", F.coalesce("name", "check_name").alias("check_name"), "check_type", "result",
+        current_names(F.col("details")).alias("details"), "executed_at",
+    )
+
+
 def normalize_details(history: DataFrame) -> DataFrame:
     """Typed evidence of every stored verdict, repeats kept.
 

@@ -94,6 +94,17 @@ def deduplicated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select(*RESULT_COLUMNS)
 
 
+def migrated_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Bring the verdicts of single checks and of whole suite runs into one table in
+    today's form, partitioned by date: plain Parquet that any tool can read. Another
+    run with the same ``table`` replaces the dates and so adds no rows."""
+    table = table or new_table("results")
+    suites = spark.read.schema(RESULT_SCHEMA).parquet(table_path(tables_dir, "suite_results"))
+    stored = read_history(spark, tables_dir).unionByName(suites)
+    replace_partitions(dated(R.in_current_form(stored, read_definitions(spark, tables_dir))), table, EXECUTED_DATE)
+    return spark.table(table)
+
+
 def retained_history(
     spark: SparkSession, tables_dir: str, as_of: datetime = CLOCK, keep: timedelta = timedelta(days=14)
 ) -> DataFrame:
