@@ -4,6 +4,7 @@ micro-batches, with batches that come again."""
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -83,6 +84,8 @@ def test_rounds_judge_by_their_own_clock(spark, scratch):
         repeat_last_batch(run.checkpoint)
     assert found == [(0, "KO", 2, 6), (1, "OK", None, 6), (2, "OK", 0, 0)]
     assert seen == sorted(set(seen)) and len(seen) == 4
+    # Keys are stored beside the stream, which would hold them all in memory.
+    assert not Path(run.checkpoint, "state").exists()
 
 
 def test_incoming_batches_in_any_order(spark, scratch):
