@@ -96,5 +96,17 @@ def test_profile_of_odd_values_and_of_an_empty_table(spark):
     assert sorted(empty) == [("t.y", 0, 0, 0, 0), ("x", 0, 0, 0, 0), ("z", 0, 0, 0, 0)]
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_checks_with_the_same_keys_share_their_counts(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id long, x string")
+    found = repeated_key_rows(df, [KeyCase("x"), KeyCase("x", "id > 1"), KeyCase("x", "id < 3")], "id")
+    # Rows move to be counted, to meet the counts, and to be listed once.
+    assert plan_of(found).count("Exchange hashpartitioning") <= 3
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 2), (0, 2, 2), (2, 1, 2), (2, 2, 2)]
+
+
 def test_instants_are_the_midnights_of_january():
     assert (MIDNIGHTS[0].replace(tzinfo=None), MIDNIGHTS[-1].replace(tzinfo=None)) == (datetime(2024, 1, 2), datetime(2024, 2, 1))

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,6 @@ from pyspark.sql import types as T
 
 from vigil.functions.columns import key_struct, passes
 
-#: Rows of one key are spread over this many groups where they have to meet.
-SPREAD = 64
-
 CASE, KEY = "case", "key"
 
 
@@ -76,16 +75,30 @@ def keyed_rows(df: DataFrame, cases: Sequence[KeyCase], *columns: Column) -> Dat
 def repeated_key_rows(df: DataFrame, cases: Sequence[KeyCase], row_id: str) -> DataFrame:
     """``(case, row_id, n)``: the rows whose key is on ``n`` > 1 rows of its case.
 
-    Rows that share a ``row_id`` count each, and are listed once. The rows of a
-    key meet in up to ``SPREAD`` groups, each of which learns the key's total
-    from one row per group, so a very frequent key is no single task's work.
+    Rows that share a ``row_id`` count each, and are listed once. Cases with the
+    same key list share its counts, and only the repeated keys meet the rows again.
     """
-    rows = keyed_rows(df, cases, F.col(row_id)).groupBy(CASE, KEY, row_id).agg(F.count(F.lit(1)).alias("copies"))
-    rows = rows.withColumn("group", F.pmod(F.xxhash64(row_id), F.lit(SPREAD)))
-    sums = rows.groupBy(CASE, KEY, "group").agg(F.sum("copies").alias("n"))
-    totals = sums.groupBy(CASE, KEY).agg(F.sum("n").alias("n"), F.collect_list("group").alias("groups")).where("n > 1")
-    totals = totals.select(CASE, KEY, F.explode("groups").alias("group"), "n")
-    return rows.join(totals, [CASE, KEY, "group"]).select(CASE, row_id, "n")
+    filters: dict[str, dict[int, str | None]] = {}
+    for i, case in enumerate(cases):
+        filters.setdefault(case.keys, {})[i] = case.where
+    return reduce(DataFrame.unionByName, (_repeated(df, keys, of_key, row_id) for keys, of_key in filters.items()))
+
+
+def _repeated(df: DataFrame, keys: str, filters: dict[int, str | None], row_id: str) -> DataFrame:
+    """:func:`repeated_key_rows` of the cases that have this key list."""
+    taking_part = [passes(where).alias(f"in_{i}") for i, where in filters.items()]
+    rows = df.select(key_digest(df, keys).alias(KEY), F.col(row_id), *taking_part)
+    rows = rows.where(reduce(or_, (F.col(f"in_{i}") for i in filters)))
+    counts = rows.groupBy(KEY).agg(*[F.count_if(F.col(f"in_{i}")).alias(f"n_{i}") for i in filters])
+    counts = counts.where(reduce(or_, (F.col(f"n_{i}") > 1 for i in filters)))
+    entries = [
+        F.when(F.col(f"in_{i}") & (F.col(f"n_{i}") > 1), F.struct(F.lit(i).alias(CASE), F.col(f"n_{i}").alias("n"))) for i in filters
+    ]
+    found = F.filter(F.array(*entries), lambda entry: entry.isNotNull())
+    # Half of the digest tells the keys of a row_id apart, and lets the rows of a
+    # very frequent key go to many tasks.
+    listed = rows.join(counts, KEY).select(F.inline(found), row_id, F.col(KEY)["a"].alias("part"))
+    return listed.distinct().select(CASE, row_id, "n")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
