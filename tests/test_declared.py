@@ -100,6 +100,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_profile_holds_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a")], "x long, y string")
+    assert "Generate" not in plan_of(profile_columns(df))
+
+
 def test_checks_with_the_same_keys_share_their_counts(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id long, x string")
     found = repeated_key_rows(df, [KeyCase("x"), KeyCase("x", "id > 1"), KeyCase("x", "id < 3")], "id")

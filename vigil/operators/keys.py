@@ -101,28 +101,30 @@ def _repeated(df: DataFrame, keys: str, filters: dict[int, str | None], row_id:
     return listed.distinct().select(CASE, row_id, "n")
 
 
+#: Types whose values are no longer than a digest.
+_SHORT = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """``(column_name, total_rows, null_rows, distinct_values, repeated_values)``
     for every column of ``df``, all counts exact.
 
-    One scan turns each row into (column, digest of the value). Counting these by
-    value and then by column needs no pass per column, and very frequent values
-    are summed up before they move. ``repeated_values`` counts the values on more
-    than one row.
+    Each column is read and counted on its own, so a task holds the values of one
+    column at a time, long ones as digests. Very frequent values are summed up
+    before they move. ``repeated_values`` counts the values on more than one row.
     """
-    values = [
-        F.struct(F.lit(i).alias("at"), F.when(F.col(f"`{name}`").isNotNull(), columns_digest(df, [name])).alias("value"))
-        for i, name in enumerate(df.columns)
-    ]
-    counts = df.select(F.inline(F.array(*values))).groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+    return reduce(DataFrame.unionByName, (_profile(df, name) for name in df.columns))
+
+
+def _profile(df: DataFrame, name: str) -> DataFrame:
+    value = F.col(f"`{name}`")
+    if not isinstance(df.schema[name].dataType, _SHORT):
+        value = F.when(value.isNotNull(), columns_digest(df, [name]))
+    counts = df.select(value.alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     known = F.col("value").isNotNull()
-    found = counts.groupBy("at").agg(
-        F.sum("n").alias("total_rows"),
-        F.sum(F.when(~known, F.col("n")).otherwise(0)).alias("null_rows"),
+    return counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_rows"),
         F.count_if(known).alias("distinct_values"),
         F.count_if(known & (F.col("n") > 1)).alias("repeated_values"),
-    )
-    # An empty table has no groups, but its columns are listed all the same.
-    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "at int, column_name string")
-    numbers = ["total_rows", "null_rows", "distinct_values", "repeated_values"]
-    return names.join(found, "at", "left").select("column_name", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in numbers])
+    ).select(F.lit(name).alias("column_name"), "*")
