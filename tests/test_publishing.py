@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from vigil.plans import publishing
 from vigil.plans.checks import deploy_and_run_checks, preview_definition_changes, run_check_suite
 from vigil.plans.publishing import publish_checked_batches
 from vigil.sources.history import read_results
@@ -48,6 +49,14 @@ def test_rows_are_published_or_held_back(spark, scratch):
     assert {r.batch_id for r in spark.table(held_back).select("batch_id").collect()} == {1, 3, 4, 5}
 
 
+def test_rows_of_a_large_batch_move_once(spark, monkeypatch):
+    monkeypatch.setattr(publishing, "ROWS_PER_TASK", 3)
+    rows = spark.createDataFrame([(i % 20, 1 + i % 2, "p") for i in range(40)], "row_id long, batch_id long, payload string")
+    once = publishing._once(rows, spark.createDataFrame([(1, 20)], "batch_id long, n long"))
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.row_id for r in once.collect()) == list(range(0, 20, 2))
+
+
 def test_control_cycle_and_preview(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     new = deploy_and_run_checks(spark, tables, out_dir=scratch).collect()

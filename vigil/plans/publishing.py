@@ -18,11 +18,14 @@ NOT_LOGGED, NOT_SUCCEEDED, ROW_COUNT_UNKNOWN, ROW_COUNT_DIFFERS = (
     "not_logged", "not_succeeded", "row_count_unknown", "row_count_differs"
 )
 
+#: Landed rows of one batch that a task stores, on average at most.
+ROWS_PER_TASK = 500_000
+
 
 def batch_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(batch_id, reason)`` for every batch with landed rows; the reason is NULL
-    for a batch that succeeded and landed as many rows as it reported."""
-    landed = read_table(spark, tables_dir, "landed_orders").select("batch_id").distinct()
+    """``(batch_id, reason, n)`` for every batch with landed rows, ``n`` of them; the
+    reason is NULL for a batch that succeeded and landed as many as it reported."""
+    landed = read_table(spark, tables_dir, "landed_orders").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     log = batch_row_counts(spark, tables_dir).select("batch_id", "status", "result", F.lit(True).alias("logged"))
     status = F.upper(F.btrim("status", F.lit(" \t\r\n\f\v")))
     reason = (
@@ -31,7 +34,17 @@ def batch_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("result").isNull(), ROW_COUNT_UNKNOWN)
         .when(F.col("result") != OK, ROW_COUNT_DIFFERS)
     )
-    return landed.join(log, "batch_id", "left").select("batch_id", reason.alias("reason"))
+    return landed.join(log, "batch_id", "left").select("batch_id", reason.alias("reason"), "n")
+
+
+def _once(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` of the batches in ``counts`` (``batch_id``, ``n``), each ``row_id`` once.
+
+    The rows move a single time, to where their batch is stored. A large batch is
+    dealt to several tasks, and the copies of a row go to the same one."""
+    share = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("n") / ROWS_PER_TASK)).alias("share")
+    dealt = rows.join(F.broadcast(counts), "batch_id").select(*rows.columns, share).repartition("batch_id", "share")
+    return dealt.dropDuplicates(["batch_id", "share", "row_id"]).select(*rows.columns)
 
 
 def publish_checked_batches(
@@ -55,8 +68,8 @@ def publish_checked_batches(
             stored = partition_values(spark, table, "batch_id")
             moved = stored.join(gone, F.col("value") == F.col("batch_id").cast("string")).select("value")
             drop_partitions(spark, table, "batch_id", [r.value for r in moved.collect()])
-    replace_partitions(landed.join(passed.select("batch_id"), "batch_id", "left_semi").dropDuplicates(["row_id"]), published, "batch_id")
-    replace_partitions(landed.join(failed, "batch_id"), held_back, "batch_id")
+    replace_partitions(_once(landed, passed.select("batch_id", "n")), published, "batch_id", gathered=True)
+    replace_partitions(landed.join(F.broadcast(failed.select("batch_id", "reason")), "batch_id"), held_back, "batch_id")
     return spark.table(published).select(*landed.columns)
 
 
