@@ -146,6 +146,17 @@ def test_texts_with_more_words_than_the_table_holds(monkeypatch):
     assert few.tolist() == ids.tolist() and few_bounds.tolist() == bounds.tolist()
 
 
+def test_table_of_word_pieces_stays_small(monkeypatch):
+    from vigil.llm import word_tokens
+
+    letters = "abcdefghij"
+    texts = arrays.texts_of(pa.array([" ".join(f"{a}{b}q{c}," for a in letters for b in letters for c in letters)]))
+    ids, _ = word_tokens.WordTokens(jobs.tokenizer_file()).encode(texts)
+    monkeypatch.setattr(word_tokens, "MAX_PIECES", 50)
+    small = word_tokens.WordTokens(jobs.tokenizer_file())
+    assert small.encode(texts)[0].tolist() == ids.tolist() and len(small.pieces) <= 52
+
+
 def test_mix_meets_its_targets(odd, empty):
     taken, quota = Counter(), {}
     rows = jobs.mixed(odd).collect()
