@@ -366,6 +366,21 @@ def test_training_windows_cover_whole_texts():
     assert predicted[: len(want)].tolist() == want and len(predicted) < len(want) + attention.WINDOW
 
 
+def test_stored_ids_teach_the_same_as_their_texts():
+    from vigil.llm import language_model
+    from vigil.llm.word_tokens import word_tokens
+
+    texts = pa.array(["one two three", None, "Three, two. " * 40, ""], pa.string())
+    encoder = word_tokens(jobs.tokenizer_file())
+    ids = [language_model._ended(encoder, arrays.texts_of(texts.slice(i, 1)))[0].tobytes() for i in range(len(texts))]
+    for learn in (language_model._pair_counts, language_model._training_windows):
+        of_texts, of_ids = (
+            [b.to_pylist() for b in learn(jobs.tokenizer_file())(iter([pa.RecordBatch.from_arrays([column], [name])]))]
+            for column, name in ((texts, "text"), (pa.array(ids, pa.binary()), "ids"))
+        )
+        assert of_texts == of_ids and of_ids
+
+
 def test_rare_pairs_count_for_the_classes(spark, monkeypatch):
     from vigil.llm import language_model
 
