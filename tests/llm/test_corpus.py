@@ -342,6 +342,39 @@ def test_attention_gradient():
         assert abs((loss(vector + step) - loss(vector - step)) / 2e-5 - grad[i]) < 1e-6
 
 
+def test_attention_equals_its_plain_formula():
+    rng = np.random.default_rng(3)
+    w = attention.unpack(attention.initial().astype(np.float64) + 0.3 * rng.normal(size=len(attention.initial())))
+    before, after = rng.integers(0, attention.CLASSES, (2, attention.WINDOW))
+    prior, x = rng.normal(size=(attention.WINDOW, attention.CLASSES)), w["embed"][before] + w["place"]
+    expected = []
+    for i in range(attention.WINDOW):
+        seen = np.exp((x[i] @ w["query"]) @ (x[: i + 1] @ w["key"]).T)
+        logits = seen @ (x[: i + 1] @ w["value"]) / seen.sum() @ w["out"] + w["last"][before[i]] + prior[i]
+        expected.append(logits[after[i]] - np.log(np.exp(logits).sum()))
+    for first in (0, 8):
+        found = attention.log_probabilities(w, before[None], prior[first:], after[None, first:], first)[0]
+        assert np.allclose(found, expected[first:])
+
+
+def test_tasks_of_a_worker_share_the_index_of_pairs(monkeypatch):
+    from vigil.llm import language_model
+
+    n = attention.CLASSES + 1
+    pairs, classes = np.arange(n), np.append(1 + np.arange(n - 1) % (attention.CLASSES - 1), 0).astype(np.uint8)
+    model = language_model.LanguageModel.from_counts(
+        pairs, np.ones(n, np.int64), np.ones(n), classes, np.ones((n, attention.CLASSES))
+    )
+    made, add = [], arrays.HashIndex.add
+    monkeypatch.setattr(arrays.HashIndex, "add", lambda self, *rows: (made.append(1), add(self, *rows)))
+    ids = pa.array([np.array([3, 4, n - 1], np.uint16).tobytes()], pa.binary())
+    score = language_model._scores(type("Shared", (), {"value": model}))
+    first, second = (
+        next(score(iter([pa.RecordBatch.from_arrays([ids], ["ids"])]))).column("score").to_pylist() for _ in range(2)
+    )
+    assert first == second and first[0] < 0 and len(made) == 1
+
+
 def test_windows_score_each_token_once():
     sizes = np.array([1, 0, 32, 33, 56, 57, 400])
     starts, context = attention.windows(sizes)
